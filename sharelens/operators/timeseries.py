@@ -14,7 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
+def one_month() -> Column:
+    """A one-month interval literal."""
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def month_window(keys: Sequence[str], order: str = "date") -> Window:
@@ -44,7 +47,7 @@ def fill_months(sparse: DataFrame, keys: Sequence[str], measures: Mapping[str, o
                             start.alias("_from"), end.alias("_to"))
     filled = bounded.select(
         *keys, F.col(date_col).alias("_row_month"), *measures.keys(),
-        F.explode(F.sequence("_from", "_to", ONE_MONTH)).alias(date_col))
+        F.explode(F.sequence("_from", "_to", one_month())).alias(date_col))
     here = F.col(date_col) == F.col("_row_month")
     return filled.select(
         *keys, date_col,

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from sharelens.operators.contracts import require_columns
 from sharelens.plans import crm as crm_plans
 from sharelens.plans import market
+from sharelens.sources.crm import TYPED_EVENTS_CTE
+from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
 
 FEATURE_COLUMNS = market.SHARE_COLUMNS + ["sum_events", "lagged_sum_events",
                                           "lagged_weighted_sum_events"]
@@ -43,3 +45,17 @@ def feature_table(sales: DataFrame, events: DataFrame, share_window: int = 3,
         share = market.market_share(cube, share_window)
     crm = crm_plans.crm_features(events, event_window, event_weights)
     return join_features(share, crm)
+
+
+# Reference SQL (DuckDB dialect) of the feature table over sales_files,
+# product_aliases and crm_events, default and compat arithmetic.
+_FEATURE_SELECT = """
+SELECT share.*, crm.sum_events, crm.lagged_sum_events, crm.lagged_weighted_sum_events
+FROM share JOIN crm ON crm.acct_id = share.acct_id AND crm.date = share.date"""
+
+ACCOUNT_FEATURE_TABLE_SQL = (CLEAN_SALES_SQL_CTE + ",\n" + TYPED_EVENTS_CTE + market.MARKET_SHARE_STEPS
+                             + crm_plans.CRM_FEATURE_STEPS + _FEATURE_SELECT)
+
+ACCOUNT_FEATURE_TABLE_COMPAT_SQL = (CLEAN_SALES_SQL_CTE + ",\n" + TYPED_EVENTS_CTE
+                                    + market.MARKET_SHARE_COMPAT_STEPS + crm_plans.CRM_FEATURE_STEPS
+                                    + _FEATURE_SELECT)

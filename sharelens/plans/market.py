@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sharelens.functions.arith import compat_ratio, safe_ratio
 from sharelens.functions.dates import month_start
 from sharelens.operators.contracts import require_columns
+from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
 from sharelens.operators.timeseries import (
     fill_months, month_index, trailing_mean)
 
@@ -137,3 +138,94 @@ def market_share_compat(cube: DataFrame, catalog: DataFrame, window: int = 3) ->
                              * F.greatest(F.col("focal_records"), F.lit(1))).cast("bigint")))
     out = _with_trailing(inflated, window, "_denominator", compat=True)
     return require_columns(out, SHARE_OUTPUT, "market_share", "output")
+
+
+# Reference SQL (DuckDB dialect). The steps continue the WITH clause that
+# defines ``sales`` (clean records with product_name and focal).
+MONTHLY_TOTALS_STEPS = """,
+totals AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS date, CAST(SUM(unit_sales) AS BIGINT) AS total
+    FROM sales GROUP BY 1
+)"""
+
+SHARE_GRID_STEPS = MONTHLY_TOTALS_STEPS + """,
+calendar AS (
+    SELECT CAST(unnest(generate_series((SELECT min(date) FROM totals), (SELECT max(date) FROM totals),
+                                       INTERVAL 1 MONTH)) AS DATE) AS date
+),
+focal_units AS (
+    SELECT acct_id, CAST(date_trunc('month', date) AS DATE) AS date, SUM(unit_sales) AS u, COUNT(*) AS k
+    FROM sales WHERE focal AND acct_id IS NOT NULL GROUP BY 1, 2
+),
+grid AS (
+    SELECT a.acct_id, c.date, CAST(COALESCE(f.u, 0) AS BIGINT) AS unit_sales,
+           CAST(COALESCE(t.total, 0) AS BIGINT) AS all_product_unit_sales,
+           CAST(COALESCE(f.k, 0) AS BIGINT) AS focal_records
+    FROM (SELECT DISTINCT acct_id FROM focal_units) a CROSS JOIN calendar c
+    LEFT JOIN focal_units f ON f.acct_id = a.acct_id AND f.date = c.date
+    LEFT JOIN totals t ON t.date = c.date
+)"""
+
+MARKET_SHARE_STEPS = SHARE_GRID_STEPS + """,
+share_trailing AS (
+    SELECT *, CASE WHEN count(*) OVER w = 3 THEN avg(unit_sales) OVER w END AS lagged_unit_sales
+    FROM grid WINDOW w AS (PARTITION BY acct_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+),
+share AS (
+    SELECT acct_id, date, unit_sales, all_product_unit_sales,
+           CASE WHEN all_product_unit_sales <> 0 THEN CAST(unit_sales AS DOUBLE) / all_product_unit_sales END
+               AS market_share,
+           lagged_unit_sales,
+           CASE WHEN all_product_unit_sales <> 0 THEN lagged_unit_sales / all_product_unit_sales END
+               AS lagged_market_share
+    FROM share_trailing
+)"""
+
+COMPAT_TOTALS_STEPS = """,
+product_cells AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS date, product_name, SUM(unit_sales) AS u
+    FROM sales GROUP BY 1, 2
+),
+compat_totals AS (
+    SELECT date, CASE WHEN COUNT(u) = (SELECT COUNT(DISTINCT product) FROM product_aliases)
+                      THEN CAST(SUM(u) AS BIGINT) END AS total
+    FROM product_cells GROUP BY date
+)"""
+
+MARKET_SHARE_COMPAT_STEPS = SHARE_GRID_STEPS + COMPAT_TOTALS_STEPS + """,
+compat_grid AS (
+    SELECT g.acct_id, g.date, g.unit_sales,
+           CAST(COALESCE(ct.total, 0) * GREATEST(g.focal_records, 1) AS BIGINT) AS all_product_unit_sales,
+           CASE WHEN count(*) OVER w = 3 THEN avg(g.unit_sales) OVER w END AS lagged_unit_sales
+    FROM grid g LEFT JOIN compat_totals ct ON ct.date = g.date
+    WINDOW w AS (PARTITION BY g.acct_id ORDER BY g.date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+),
+share AS (
+    SELECT acct_id, date, unit_sales, all_product_unit_sales,
+           CASE WHEN all_product_unit_sales <> 0 THEN CAST(unit_sales AS DOUBLE) / all_product_unit_sales
+                WHEN unit_sales > 0 THEN CAST('Infinity' AS DOUBLE) END AS market_share,
+           lagged_unit_sales,
+           CASE WHEN all_product_unit_sales <> 0 THEN lagged_unit_sales / all_product_unit_sales
+                WHEN lagged_unit_sales > 0 THEN CAST('Infinity' AS DOUBLE) END AS lagged_market_share
+    FROM compat_grid
+)"""
+
+# Reference queries over sales_files and product_aliases.
+MONTHLY_TOTALS_SQL = CLEAN_SALES_SQL_CTE + MONTHLY_TOTALS_STEPS + """
+SELECT date, total AS all_product_unit_sales FROM totals"""
+
+MONTHLY_TOTALS_COMPAT_SQL = CLEAN_SALES_SQL_CTE + COMPAT_TOTALS_STEPS + """
+SELECT date, total AS all_product_unit_sales FROM compat_totals"""
+
+SALES_CALENDAR_SQL = CLEAN_SALES_SQL_CTE + SHARE_GRID_STEPS + """
+SELECT date, CAST(datediff('month', (SELECT min(date) FROM calendar), date) AS INTEGER) AS month_index
+FROM calendar"""
+
+FOCAL_MONTHLY_UNITS_SQL = CLEAN_SALES_SQL_CTE + SHARE_GRID_STEPS + """
+SELECT acct_id, date, unit_sales, all_product_unit_sales, focal_records FROM grid"""
+
+MARKET_SHARE_SQL = CLEAN_SALES_SQL_CTE + MARKET_SHARE_STEPS + """
+SELECT * FROM share"""
+
+MARKET_SHARE_COMPAT_SQL = CLEAN_SALES_SQL_CTE + MARKET_SHARE_COMPAT_STEPS + """
+SELECT * FROM share"""

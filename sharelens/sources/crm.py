@@ -31,3 +31,19 @@ def typed_events(crm_events: DataFrame, keep_null_accounts: bool = False) -> Dat
         F.col("rep_id").cast("string").alias("rep_id"),
         F.col("logged_at").cast("timestamp_ntz").alias("logged_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the typed CRM events: a common table
+# expression ``events``; the date string may be unpadded (2021-1-5).
+TYPED_EVENTS_CTE = """
+events AS (
+    SELECT event_id, acct_id, CAST(strptime(date, '%Y-%m-%d') AS DATE) AS date,
+           CAST(date_trunc('month', strptime(date, '%Y-%m-%d')) AS DATE) AS month,
+           event_type, rep_id, logged_at
+    FROM crm_events WHERE acct_id IS NOT NULL
+)"""
+
+# Reference SQL for the typed CRM events table.
+TYPED_EVENTS_SQL_CTE = "WITH " + TYPED_EVENTS_CTE
+CRM_INGEST_SQL = TYPED_EVENTS_SQL_CTE + """
+SELECT event_id, acct_id, date, month, event_type, rep_id, logged_at FROM events"""

@@ -46,12 +46,13 @@ def _inner_text(body: Column) -> Column:
     return F.from_json(body, "array<string>")
 
 
-def decoded_records_column(body: Column = F.col("body")) -> Column:
+def decoded_records_column(body: Column | None = None) -> Column:
     """The parsed record array of a body, or null if the body has another shape.
 
     The shape is: a JSON array of exactly one JSON string, whose text is a JSON
     array of objects (possibly empty).
     """
+    body = F.col("body") if body is None else body
     outer = _inner_text(body)
     inner = outer.getItem(0)
     records = F.from_json(inner, RECORD_FIELDS_DDL)
@@ -64,7 +65,7 @@ def decoded_records_column(body: Column = F.col("body")) -> Column:
     return F.when(F.coalesce(well_formed, F.lit(False)), records)
 
 
-def body_status(body: Column = F.col("body")) -> Column:
+def body_status(body: Column | None = None) -> Column:
     """'ok' for a well-formed export body, else 'malformed'."""
     return F.when(decoded_records_column(body).isNotNull(), F.lit("ok")).otherwise(F.lit("malformed"))
 

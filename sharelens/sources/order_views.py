@@ -65,3 +65,40 @@ def order_events(orders: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("rep_id"),
         F.col("o_orderdate").cast("timestamp_ntz").alias("logged_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the order-table views and the feature
+# jobs over them. Spelling entries 0-2 are Globberin, 3-4 Snafflelax (focal),
+# 5-6 Vorbulon and 7-8 Beeblizox.
+ORDER_VIEW_SALES_CTE = """
+sales AS (
+    SELECT CAST(o.o_custkey AS VARCHAR) AS acct_id,
+           CASE WHEN li.l_partkey % 9 < 3 THEN 'Globberin' WHEN li.l_partkey % 9 < 5 THEN 'Snafflelax'
+                WHEN li.l_partkey % 9 < 7 THEN 'Vorbulon' ELSE 'Beeblizox' END AS product_name,
+           li.l_partkey % 9 IN (3, 4) AS focal,
+           CAST(date_trunc('month', li.l_shipdate) AS DATE) AS date,
+           CAST(li.l_quantity AS BIGINT) AS unit_sales, li.l_shipdate AS created_at
+    FROM lineitem li JOIN orders o ON li.l_orderkey = o.o_orderkey
+)"""
+
+ORDER_VIEW_EVENTS_CTE = """
+events AS (
+    SELECT o_orderkey AS event_id, CAST(o_custkey AS VARCHAR) AS acct_id,
+           CAST(o_orderdate AS DATE) AS date, CAST(date_trunc('month', o_orderdate) AS DATE) AS month
+    FROM orders WHERE o_custkey IS NOT NULL
+)"""
+
+
+def _order_view_sql() -> tuple[str, str, str]:
+    from sharelens.plans.crm import CRM_FEATURE_STEPS
+    from sharelens.plans.market import MARKET_SHARE_STEPS
+    share = "WITH " + ORDER_VIEW_SALES_CTE + MARKET_SHARE_STEPS + "\nSELECT * FROM share"
+    crm = "WITH " + ORDER_VIEW_EVENTS_CTE + CRM_FEATURE_STEPS + "\nSELECT * FROM crm"
+    both = ("WITH " + ORDER_VIEW_SALES_CTE + ",\n" + ORDER_VIEW_EVENTS_CTE + MARKET_SHARE_STEPS
+            + CRM_FEATURE_STEPS + """
+SELECT share.*, crm.sum_events, crm.lagged_sum_events, crm.lagged_weighted_sum_events
+FROM share JOIN crm ON crm.acct_id = share.acct_id AND crm.date = share.date""")
+    return share, crm, both
+
+
+ORDER_VIEW_MARKET_SHARE_SQL, ORDER_VIEW_CRM_FEATURES_SQL, ORDER_VIEW_FEATURE_TABLE_SQL = _order_view_sql()
