@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from sharelens.functions.arith import safe_ratio
 from sharelens.functions.dates import month_start, months_between_months, quarter_start
 from sharelens.operators.timeseries import fill_months, month_window, trailing_mean
-from sharelens.plans.market import calendar_bounds, monthly_totals, sales_calendar
+from sharelens.plans.crm import CRM_FEATURE_STEPS
+from sharelens.plans.market import MARKET_SHARE_STEPS, calendar_bounds, monthly_totals, sales_calendar
+from sharelens.sources.crm import TYPED_EVENTS_CTE, TYPED_EVENTS_SQL_CTE
+from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
 
 
 def _finite(col: Column) -> Column:
@@ -45,7 +48,7 @@ def product_market_share(cube: DataFrame) -> DataFrame:
     lo, hi = calendar_bounds(totals)
     cells = (cube.where(F.col("acct_id").isNotNull())
              .groupBy("product_name", "acct_id", "date")
-             .agg(F.sum("unit_sales").cast("bigint").alias("unit_sales")))
+             .agg(F.coalesce(F.sum("unit_sales"), F.lit(0)).cast("bigint").alias("unit_sales")))
     grid = fill_months(cells, ["product_name", "acct_id"], {"unit_sales": 0}, span_start=lo, span_end=hi)
     joined = grid.join(totals, "date", "left").withColumn(
         "all_product_unit_sales", F.coalesce("all_product_unit_sales", F.lit(0)).cast("bigint"))
@@ -377,3 +380,210 @@ def exponential_activity_score(filled: DataFrame, alpha: float = 0.5) -> DataFra
     score = F.aggregate(history, F.lit(None).cast("double"),
                         lambda acc, x: F.when(acc.isNull(), x).otherwise(F.lit(alpha) * x + F.lit(1 - alpha) * acc))
     return filled.select("acct_id", "date", "sum_events", score.alias("score"))
+
+
+# Reference SQL (DuckDB dialect) for the analyses above. ``_S`` defines the
+# clean sales and the market-share steps (totals, calendar, grid, share),
+# ``_E`` the typed CRM events and the CRM feature steps (counts, filled, crm).
+_S = CLEAN_SALES_SQL_CTE + MARKET_SHARE_STEPS
+_SE = CLEAN_SALES_SQL_CTE + ",\n" + TYPED_EVENTS_CTE + MARKET_SHARE_STEPS + CRM_FEATURE_STEPS
+_FEATURES = """,
+features AS (
+    SELECT share.*, crm.sum_events, crm.lagged_sum_events, crm.lagged_weighted_sum_events
+    FROM share JOIN crm ON crm.acct_id = share.acct_id AND crm.date = share.date
+)"""
+
+ACCOUNT_PRODUCT_MONTH_UNITS_SQL = CLEAN_SALES_SQL_CTE + """
+SELECT acct_id, product_name, CAST(date_trunc('month', date) AS DATE) AS date, COUNT(*) AS records,
+       CAST(SUM(unit_sales) AS BIGINT) AS unit_sales
+FROM sales GROUP BY 1, 2, 3"""
+
+PRODUCT_MARKET_SHARE_SQL = _S + """,
+pu AS (SELECT product_name, acct_id, CAST(date_trunc('month', date) AS DATE) AS date, SUM(unit_sales) AS u
+       FROM sales WHERE acct_id IS NOT NULL GROUP BY 1, 2, 3),
+pa AS (SELECT DISTINCT product_name, acct_id FROM pu)
+SELECT pa.product_name, pa.acct_id, c.date, CAST(COALESCE(pu.u, 0) AS BIGINT) AS unit_sales,
+       CAST(COALESCE(t.total, 0) AS BIGINT) AS all_product_unit_sales,
+       CASE WHEN COALESCE(t.total, 0) <> 0 THEN COALESCE(pu.u, 0) / t.total END AS market_share
+FROM pa CROSS JOIN calendar c
+LEFT JOIN pu ON pu.product_name = pa.product_name AND pu.acct_id = pa.acct_id AND pu.date = c.date
+LEFT JOIN totals t ON t.date = c.date"""
+
+DISTRIBUTOR_MONTHLY_UNITS_SQL = CLEAN_SALES_SQL_CTE + """
+SELECT distributor, CAST(date_trunc('month', date) AS DATE) AS date, COUNT(*) AS records,
+       CAST(SUM(unit_sales) AS BIGINT) AS unit_sales,
+       CAST(COALESCE(SUM(unit_sales) FILTER (WHERE focal), 0) AS BIGINT) AS focal_units,
+       COUNT(DISTINCT acct_id) AS accounts
+FROM sales GROUP BY 1, 2"""
+
+PRODUCT_UNITS_ROLLUP_SQL = CLEAN_SALES_SQL_CTE + """
+SELECT CASE grouping(product_name, year(date)) WHEN 0 THEN 'product_year' WHEN 1 THEN 'product' ELSE 'total' END
+           AS level,
+       product_name, CAST(year(date) AS INTEGER) AS year, CAST(SUM(unit_sales) AS BIGINT) AS unit_sales,
+       COUNT(*) AS records, COUNT(DISTINCT acct_id) AS accounts
+FROM sales GROUP BY ROLLUP (product_name, year(date))"""
+
+MARKET_CONCENTRATION_SQL = _S + """,
+pa AS (SELECT date, acct_id, SUM(unit_sales) AS u FROM
+       (SELECT CAST(date_trunc('month', date) AS DATE) AS date, acct_id, unit_sales FROM sales
+        WHERE focal AND acct_id IS NOT NULL) GROUP BY 1, 2),
+pm AS (SELECT date, SUM(u) AS f, COUNT(*) FILTER (WHERE u > 0) AS b, SUM(CAST(u AS DOUBLE) * u) AS sq, max(u) AS top
+       FROM pa GROUP BY date)
+SELECT c.date, CAST(COALESCE(pm.f, 0) AS BIGINT) AS focal_units, CAST(COALESCE(pm.b, 0) AS BIGINT) AS buying_accounts,
+       CASE WHEN pm.f > 0 THEN pm.sq / (CAST(pm.f AS DOUBLE) * pm.f) END AS hhi,
+       CASE WHEN pm.f > 0 THEN pm.top / CAST(pm.f AS DOUBLE) END AS top_account_share
+FROM calendar c LEFT JOIN pm ON pm.date = c.date"""
+
+MONTHLY_OVERVIEW_SQL = CLEAN_SALES_SQL_CTE + ",\n" + TYPED_EVENTS_CTE + MARKET_SHARE_STEPS + """,
+sm AS (SELECT CAST(date_trunc('month', date) AS DATE) AS date,
+              SUM(unit_sales) FILTER (WHERE focal) AS f, COUNT(DISTINCT acct_id) AS b
+       FROM sales GROUP BY 1),
+em AS (SELECT month AS date, COUNT(*) AS e, COUNT(DISTINCT acct_id) AS a FROM events GROUP BY 1)
+SELECT c.date, CAST(COALESCE(t.total, 0) AS BIGINT) AS total_units, CAST(COALESCE(sm.f, 0) AS BIGINT) AS focal_units,
+       CASE WHEN COALESCE(t.total, 0) <> 0 THEN COALESCE(sm.f, 0) / t.total END AS focal_market_share,
+       CAST(COALESCE(sm.b, 0) AS BIGINT) AS buying_accounts, CAST(COALESCE(em.e, 0) AS BIGINT) AS events,
+       CAST(COALESCE(em.a, 0) AS BIGINT) AS contacted_accounts
+FROM calendar c LEFT JOIN totals t ON t.date = c.date LEFT JOIN sm ON sm.date = c.date
+LEFT JOIN em ON em.date = c.date"""
+
+SEASONAL_INDEX_SQL = _S + """,
+ser AS (SELECT c.date, COALESCE(t.total, 0) AS total FROM calendar c LEFT JOIN totals t ON t.date = c.date)
+SELECT CAST(month(date) AS INTEGER) AS month_of_year, COUNT(*) AS months, avg(total) AS mean_total,
+       avg(total) / (SELECT avg(total) FROM ser) AS seasonal_index
+FROM ser GROUP BY 1"""
+
+TOP_ACCOUNTS_BY_SHARE_SQL = _S + """
+SELECT date, CAST(position AS INTEGER) AS position, acct_id, unit_sales, market_share FROM (
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY market_share DESC, acct_id ASC) AS position
+    FROM share WHERE market_share IS NOT NULL)
+WHERE position <= 10"""
+
+ACCOUNT_MONTH_RANK_SQL = _S + """
+SELECT acct_id, date, unit_sales,
+       CAST(rank() OVER (PARTITION BY date ORDER BY unit_sales DESC) AS INTEGER) AS unit_rank,
+       CASE WHEN COUNT(*) OVER (PARTITION BY date) > 1
+            THEN (rank() OVER (PARTITION BY date ORDER BY unit_sales DESC) - 1)
+                 / CAST(COUNT(*) OVER (PARTITION BY date) - 1 AS DOUBLE) ELSE 0.0 END AS percent_rank,
+       COUNT(*) OVER (PARTITION BY date) AS accounts
+FROM share"""
+
+SHARE_MONTH_OVER_MONTH_SQL = _S + """
+SELECT acct_id, date, market_share, lag(market_share) OVER w AS previous_share,
+       market_share - lag(market_share) OVER w AS share_change, lead(unit_sales) OVER w AS next_unit_sales
+FROM share WINDOW w AS (PARTITION BY acct_id ORDER BY date)"""
+
+FOCAL_ACCOUNT_LIFECYCLE_SQL = _S + """
+SELECT acct_id, min(date) FILTER (WHERE unit_sales > 0) AS first_month,
+       max(date) FILTER (WHERE unit_sales > 0) AS last_month,
+       COUNT(*) FILTER (WHERE unit_sales > 0) AS active_months, CAST(SUM(unit_sales) AS BIGINT) AS total_units,
+       SUM(unit_sales) = 0 AS zero_only
+FROM share GROUP BY acct_id"""
+
+QUARTERLY_MARKET_SHARE_SQL = _S + """
+SELECT acct_id, CAST(date_trunc('quarter', date) AS DATE) AS quarter_start, CAST(SUM(unit_sales) AS BIGINT) AS unit_sales,
+       CAST(SUM(all_product_unit_sales) AS BIGINT) AS all_product_unit_sales,
+       CASE WHEN SUM(all_product_unit_sales) <> 0 THEN SUM(unit_sales) / SUM(all_product_unit_sales) END
+           AS market_share,
+       CAST(COUNT(*) AS INTEGER) AS months
+FROM share GROUP BY 1, 2"""
+
+CUMULATIVE_FOCAL_UNITS_SQL = _S + """,
+cu AS (SELECT acct_id, date, CAST(SUM(unit_sales) OVER w AS BIGINT) AS cumulative_units,
+              CAST(SUM(all_product_unit_sales) OVER w AS BIGINT) AS cumulative_total
+       FROM share WINDOW w AS (PARTITION BY acct_id ORDER BY date ROWS UNBOUNDED PRECEDING))
+SELECT *, CASE WHEN cumulative_total <> 0 THEN cumulative_units / cumulative_total END AS cumulative_share FROM cu"""
+
+SHARE_TREND_SLOPE_SQL = _S + """
+SELECT s.acct_id, COUNT(*) AS points,
+       CASE WHEN COUNT(*) >= 2 THEN regr_slope(market_share, datediff('month', (SELECT min(date) FROM calendar), s.date)) END
+           AS slope,
+       CASE WHEN COUNT(*) >= 2 THEN regr_intercept(market_share, datediff('month', (SELECT min(date) FROM calendar), s.date))
+       END AS intercept
+FROM share s WHERE market_share IS NOT NULL GROUP BY s.acct_id"""
+
+TRAILING_SHARE_WINDOWS_SQL = _S + """,
+t AS (""" + "\n    UNION ALL\n".join(
+    f"""    SELECT acct_id, date, all_product_unit_sales, {n} AS window_months,
+           CASE WHEN count(*) OVER w = {n} THEN avg(unit_sales) OVER w END AS lagged
+    FROM grid WINDOW w AS (PARTITION BY acct_id ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"""
+    for n in (1, 3, 6, 12)) + """)
+SELECT acct_id, date, CAST(window_months AS INTEGER) AS window_months, lagged AS lagged_unit_sales,
+       CASE WHEN all_product_unit_sales <> 0 THEN lagged / all_product_unit_sales END AS lagged_market_share
+FROM t"""
+
+FOCAL_CHURN_EVENTS_SQL = _S + """,
+f AS (SELECT acct_id, date, unit_sales,
+             COUNT(*) OVER (PARTITION BY acct_id ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS ahead,
+             max(unit_sales) OVER (PARTITION BY acct_id ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING)
+                 AS ahead_max,
+             min(CASE WHEN unit_sales > 0 THEN date END)
+                 OVER (PARTITION BY acct_id ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+                 AS returned_month
+      FROM share)
+SELECT acct_id, date, unit_sales AS last_units, returned_month FROM f
+WHERE unit_sales > 0 AND ahead = 3 AND ahead_max = 0"""
+
+SHARE_ANOMALIES_SQL = _S + """,
+st AS (SELECT acct_id, date, market_share, avg(market_share) OVER a AS m, stddev_samp(market_share) OVER a AS sd,
+              COUNT(*) OVER a AS n
+       FROM share WHERE market_share IS NOT NULL WINDOW a AS (PARTITION BY acct_id))
+SELECT acct_id, date, market_share, (market_share - m) / sd AS z_score FROM st
+WHERE n >= 3 AND sd > 0 AND abs((market_share - m) / sd) >= 3"""
+
+CRM_ACCOUNT_SPAN_SQL = TYPED_EVENTS_SQL_CTE + """
+SELECT acct_id, min(month) AS first_month, max(month) AS last_month,
+       CAST(datediff('month', min(month), max(month)) + 1 AS INTEGER) AS span_months,
+       COUNT(DISTINCT month) AS active_months, COUNT(*) AS events
+FROM events GROUP BY acct_id"""
+
+ACCOUNTS_WITHOUT_CRM_SQL = CLEAN_SALES_SQL_CTE + ",\n" + TYPED_EVENTS_CTE + MARKET_SHARE_STEPS + """
+SELECT acct_id, CAST(SUM(unit_sales) AS BIGINT) AS total_units, COUNT(*) FILTER (WHERE unit_sales > 0) AS active_months
+FROM share WHERE acct_id NOT IN (SELECT acct_id FROM events) GROUP BY acct_id"""
+
+CRM_ACCOUNTS_WITHOUT_SALES_SQL = CLEAN_SALES_SQL_CTE + ",\n" + TYPED_EVENTS_CTE + """
+SELECT acct_id, COUNT(*) AS events, min(month) AS first_month, max(month) AS last_month
+FROM events WHERE acct_id NOT IN (SELECT acct_id FROM sales WHERE acct_id IS NOT NULL) GROUP BY acct_id"""
+
+FEATURE_COVERAGE_SQL = _SE + """
+SELECT COALESCE(s.date, c.date) AS date,
+       COUNT(*) FILTER (WHERE c.acct_id IS NULL) AS share_only,
+       COUNT(*) FILTER (WHERE s.acct_id IS NULL) AS crm_only,
+       COUNT(*) FILTER (WHERE s.acct_id IS NOT NULL AND c.acct_id IS NOT NULL) AS both
+FROM share s FULL OUTER JOIN crm c ON s.acct_id = c.acct_id AND s.date = c.date GROUP BY 1"""
+
+CRM_TO_FIRST_SALE_LAG_SQL = _SE + """,
+fc AS (SELECT acct_id, min(month) AS first_crm_month FROM events GROUP BY 1),
+fs AS (SELECT acct_id, min(date) AS first_sale_month FROM share WHERE unit_sales > 0 GROUP BY 1)
+SELECT fc.acct_id, first_crm_month, first_sale_month,
+       CAST(datediff('month', first_crm_month, first_sale_month) AS INTEGER) AS lag_months
+FROM fc JOIN fs ON fs.acct_id = fc.acct_id"""
+
+MONTHS_SINCE_LAST_CRM_EVENT_SQL = _SE + _FEATURES + """,
+r AS (SELECT acct_id, date,
+             CAST(datediff('month', max(CASE WHEN sum_events > 0 THEN date END) OVER w, date) AS INTEGER)
+                 AS months_since_event,
+             CAST(SUM(sum_events) OVER w AS BIGINT) AS events_to_date
+      FROM crm WINDOW w AS (PARTITION BY acct_id ORDER BY date ROWS UNBOUNDED PRECEDING))
+SELECT r.* FROM features f JOIN r ON r.acct_id = f.acct_id AND r.date = f.date"""
+
+CRM_SALES_CORRELATION_SQL = _SE + _FEATURES + """
+SELECT * FROM (""" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS share_column, '{b}' AS crm_column, COUNT(*) AS n,
+       CASE WHEN COUNT(*) >= 2 AND var_samp({a}) > 0 AND var_samp({b}) > 0 THEN corr({a}, {b}) END AS correlation
+FROM features WHERE {a} IS NOT NULL AND {b} IS NOT NULL AND isfinite({a}) AND isfinite(CAST({b} AS DOUBLE))"""
+    for a, b in [("market_share", "lagged_weighted_sum_events"), ("market_share", "sum_events"),
+                 ("lagged_market_share", "lagged_sum_events")]) + ")"
+
+ACCOUNT_CRM_CORRELATION_SQL = _SE + _FEATURES + """
+SELECT acct_id, COUNT(*) AS months,
+       CASE WHEN COUNT(*) >= 3 AND var_samp(unit_sales) > 0 AND var_samp(sum_events) > 0
+            THEN corr(unit_sales, sum_events) END AS correlation
+FROM features GROUP BY acct_id"""
+
+CRM_SHARE_REGRESSION_SQL = _SE + _FEATURES + """
+SELECT CASE WHEN COUNT(*) >= 2 THEN regr_intercept(market_share, lagged_weighted_sum_events) END AS intercept,
+       CASE WHEN COUNT(*) >= 2 THEN regr_slope(market_share, lagged_weighted_sum_events) END AS slope,
+       CASE WHEN COUNT(*) >= 2 THEN regr_r2(market_share, lagged_weighted_sum_events) END AS r_squared,
+       COUNT(*) AS n
+FROM features WHERE market_share IS NOT NULL AND lagged_weighted_sum_events IS NOT NULL
+  AND isfinite(market_share) AND isfinite(lagged_weighted_sum_events)"""

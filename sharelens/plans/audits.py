@@ -10,7 +10,9 @@ from sharelens.functions.text import normalise_kind
 from sharelens.plans.market import calendar_bounds
 from sharelens.sources.exports import (
     counted_exports, decoded_records_column, file_listing, latest_deliveries)
+from sharelens.sources.crm import TYPED_EVENTS_CTE, TYPED_EVENTS_SQL_CTE
 from sharelens.sources.products import canonicalise
+from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
 
 # The sales month a file is named for: ``.../sales-YYYY-MM-01.json``.
 FILE_MONTH_PATTERN = r"sales-(\d{4}-\d{2})-\d{2}\.json$"
@@ -198,3 +200,134 @@ def crm_event_type_mix(events: DataFrame) -> DataFrame:
                            normalise_kind("event_type").alias("event_type"))
             .agg(F.count(F.lit(1)).alias("events")))
 
+
+
+# Reference SQL (DuckDB dialect) for the reports above.
+_COUNTED = "(SELECT * FROM sales_files WHERE ends_with(file_name, '.json'))"
+_RECORD_TYPE = ('[{"acct_id":"VARCHAR","product_name":"VARCHAR","date":"VARCHAR",'
+                '"unit_sales":"BIGINT","created_at":"VARCHAR"}]')
+
+SALES_FILE_LISTING_SQL = f"""
+SELECT file_name, arg_max(distributor, received_at) AS distributor, max(received_at) AS received_at,
+       COUNT(*) AS deliveries, COUNT(DISTINCT body) AS distinct_bodies
+FROM {_COUNTED} GROUP BY file_name"""
+
+SALES_RECORDS_RAW_SQL = CLEAN_SALES_SQL_CTE + """
+SELECT file_name, acct_id, raw_product_name, date, unit_sales, created_at FROM sales"""
+
+PRODUCT_NAME_MAPPING_SQL = CLEAN_SALES_SQL_CTE + """
+SELECT raw_product_name, any_value(product_name) AS product_name, COUNT(*) AS records,
+       CAST(SUM(unit_sales) AS BIGINT) AS unit_sales
+FROM sales GROUP BY raw_product_name"""
+
+UNMAPPED_PRODUCT_NAMES_SQL = CLEAN_SALES_SQL_CTE + """
+SELECT raw_product_name, COUNT(*) AS records, min(file_name) AS first_file
+FROM sales WHERE product_name IS NULL GROUP BY raw_product_name"""
+
+SALES_FILE_AUDIT_SQL = f"""
+WITH latest AS (
+    SELECT file_name, body FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC) AS rn FROM {_COUNTED})
+    WHERE rn = 1
+),
+recs AS (
+    SELECT file_name, unnest(from_json(json_extract_string(body, '$[0]'), '{_RECORD_TYPE}'), recursive := true)
+    FROM latest
+),
+counts AS (
+    SELECT file_name, COUNT(*) AS records,
+           COUNT(*) FILTER (WHERE unit_sales = 0) AS zero_unit_records,
+           COUNT(*) FILTER (WHERE acct_id IS NULL) AS null_account_records,
+           COUNT(*) FILTER (WHERE CAST(created_at AS TIMESTAMP)
+                            >= date_trunc('month', CAST(date AS DATE)) + INTERVAL 1 MONTH) AS late_records,
+           COUNT(*) FILTER (WHERE strftime(CAST(date AS DATE), '%Y-%m')
+                            <> regexp_extract(file_name, 'sales-(\\d{{4}}-\\d{{2}})-\\d{{2}}\\.json$', 1))
+               AS off_month_records
+    FROM recs GROUP BY file_name
+)
+SELECT l.file_name, 'ok' AS status, COALESCE(c.records, 0) AS records,
+       COALESCE(c.zero_unit_records, 0) AS zero_unit_records,
+       COALESCE(c.null_account_records, 0) AS null_account_records,
+       COALESCE(c.late_records, 0) AS late_records, COALESCE(c.off_month_records, 0) AS off_month_records
+FROM latest l LEFT JOIN counts c ON c.file_name = l.file_name"""
+
+REDELIVERED_FILE_CHANGES_SQL = f"""
+WITH d AS (
+    SELECT file_name, received_at, body,
+           json_array_length(json_extract_string(body, '$[0]')) AS n,
+           CAST(COALESCE(list_sum(list_transform(from_json(json_extract_string(body, '$[0]'), '{_RECORD_TYPE}'),
+                                                 lambda r: r.unit_sales)), 0) AS BIGINT) AS u
+    FROM {_COUNTED}
+)
+SELECT file_name, min(received_at) AS first_received_at, max(received_at) AS latest_received_at,
+       CAST(arg_min(n, received_at) AS BIGINT) AS records_first, arg_min(u, received_at) AS units_first,
+       CAST(arg_max(n, received_at) AS BIGINT) AS records_latest, arg_max(u, received_at) AS units_latest
+FROM d GROUP BY file_name HAVING COUNT(DISTINCT body) >= 2"""
+
+LATE_FILE_DELIVERIES_SQL = f"""
+WITH f AS (
+    SELECT file_name, arg_min(distributor, received_at) AS distributor, min(received_at) AS first_at
+    FROM {_COUNTED} GROUP BY file_name
+),
+d AS (
+    SELECT distributor, CAST(datediff('day',
+        CAST(regexp_extract(file_name, 'sales-(\\d{{4}}-\\d{{2}})-\\d{{2}}\\.json$', 1) || '-01' AS DATE)
+            + INTERVAL 1 MONTH, CAST(first_at AS DATE)) AS INTEGER) AS days_after
+    FROM f
+)
+SELECT distributor, COUNT(*) AS files, COUNT(*) FILTER (WHERE days_after > 15) AS late_files,
+       max(days_after) AS max_days_after,
+       CAST(quantile_disc(days_after, 0.5) AS INTEGER) AS median_days_after
+FROM d GROUP BY distributor"""
+
+DUPLICATE_SALES_KEYS_SQL = CLEAN_SALES_SQL_CTE + """
+SELECT acct_id, product_name, CAST(date_trunc('month', date) AS DATE) AS date, COUNT(*) AS records,
+       CAST(SUM(unit_sales) AS BIGINT) AS unit_sales, COUNT(DISTINCT file_name) AS distinct_files
+FROM sales WHERE acct_id IS NOT NULL GROUP BY 1, 2, 3 HAVING COUNT(*) > 1"""
+
+REPEATED_SALES_RECORDS_SQL = CLEAN_SALES_SQL_CTE + """
+SELECT acct_id, product_name, date, unit_sales, created_at, COUNT(*) AS copies
+FROM sales GROUP BY ALL HAVING COUNT(*) >= 2"""
+
+LATE_SALES_RECORDS_SQL = CLEAN_SALES_SQL_CTE + """,
+m AS (SELECT *, CAST(date_trunc('month', date) + INTERVAL 1 MONTH AS DATE) AS nxt FROM sales)
+SELECT CAST(date_trunc('month', date) AS DATE) AS date, COUNT(*) AS records,
+       CAST(SUM(unit_sales) AS BIGINT) AS unit_sales,
+       COUNT(*) FILTER (WHERE created_at >= nxt) AS late_records,
+       CAST(COALESCE(SUM(unit_sales) FILTER (WHERE created_at >= nxt), 0) AS BIGINT) AS late_units,
+       CAST(max(datediff('day', nxt, CAST(created_at AS DATE))) FILTER (WHERE created_at >= nxt) AS INTEGER)
+           AS max_days_late
+FROM m GROUP BY 1"""
+
+LATE_CRM_EVENTS_SQL = TYPED_EVENTS_SQL_CTE + """
+SELECT month AS date, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE datediff('day', date, CAST(logged_at AS DATE)) > 7) AS late_events,
+       COUNT(DISTINCT acct_id) FILTER (WHERE datediff('day', date, CAST(logged_at AS DATE)) > 7) AS late_accounts
+FROM events GROUP BY month"""
+
+STRAY_CRM_DATES_SQL = CLEAN_SALES_SQL_CTE + ",\n" + TYPED_EVENTS_CTE + """,
+b AS (SELECT CAST(date_trunc('month', min(date)) AS DATE) AS lo, CAST(date_trunc('month', max(date)) AS DATE) AS hi
+      FROM sales)
+SELECT event_id, acct_id, date, logged_at,
+       CAST(CASE WHEN month < lo THEN datediff('month', month, lo) ELSE datediff('month', hi, month) END AS INTEGER)
+           AS months_outside
+FROM events, b WHERE month < lo OR month > hi"""
+
+NULL_ACCOUNT_ACTIVITY_SQL = CLEAN_SALES_SQL_CTE + """,
+b AS (SELECT CAST(date_trunc('month', min(date)) AS DATE) AS lo, CAST(date_trunc('month', max(date)) AS DATE) AS hi
+      FROM sales),
+cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS date FROM b),
+s AS (SELECT CAST(date_trunc('month', date) AS DATE) AS date, COUNT(*) AS n, SUM(unit_sales) AS u
+      FROM sales WHERE acct_id IS NULL GROUP BY 1),
+c AS (SELECT CAST(date_trunc('month', strptime(date, '%Y-%m-%d')) AS DATE) AS date, COUNT(*) AS n
+      FROM crm_events WHERE acct_id IS NULL GROUP BY 1)
+SELECT cal.date, CAST(COALESCE(s.n, 0) AS BIGINT) AS sales_records, CAST(COALESCE(s.u, 0) AS BIGINT) AS sales_units,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS crm_events
+FROM cal LEFT JOIN s ON s.date = cal.date LEFT JOIN c ON c.date = cal.date"""
+
+CRM_EVENT_TYPE_MIX_SQL = TYPED_EVENTS_SQL_CTE + """
+SELECT acct_id, month AS date,
+       lower(regexp_replace(event_type, '^[\\s\\p{Z}\\x{0B}\\x{85}]+|[\\s\\p{Z}\\x{0B}\\x{85}]+$', '', 'g'))
+           AS event_type,
+       COUNT(*) AS events
+FROM events GROUP BY 1, 2, 3"""

@@ -82,7 +82,7 @@ def focal_cells(cube: DataFrame) -> DataFrame:
     """Focal units and records per account and month (accounts with a focal record)."""
     return (cube.where(F.col("focal") & F.col("acct_id").isNotNull())
             .groupBy("acct_id", "date")
-            .agg(F.sum("unit_sales").cast("bigint").alias("unit_sales"),
+            .agg(F.coalesce(F.sum("unit_sales"), F.lit(0)).cast("bigint").alias("unit_sales"),
                  F.sum("records").cast("bigint").alias("focal_records")))
 
 
