@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.jobs import common
-from sharelens.plans import analytics, market
+from sharelens.plans import analytics, approx, checks, market
 from sharelens.plans import crm as crm_plans
 from sharelens.plans.feature_table import feature_table
 
@@ -157,3 +157,39 @@ def account_crm_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 def crm_share_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares fit of share on weighted recent CRM activity."""
     return analytics.crm_share_regression(_features(spark, base_dir))
+
+
+def approx_distinct_accounts_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buying and contacted accounts per calendar month."""
+    return approx.approx_distinct_accounts_per_month(common.cube(spark, base_dir), common.events(spark, base_dir))
+
+
+def approx_share_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles of focal share per month."""
+    return approx.approx_share_quantiles(_share(spark, base_dir))
+
+
+def approx_heavy_crm_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts taking at least 1% of all CRM events."""
+    return approx.approx_heavy_crm_accounts(common.events(spark, base_dir))
+
+
+def stage_column_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Required columns of each stage's input and output, failing on the first missing one."""
+    sales = common.clean_sales(spark, base_dir)
+    cube = market.sales_cube(sales)
+    stages = {
+        ("monthly_totals", "input"): sales, ("market_share", "input"): sales,
+        ("monthly_totals", "output"): market.monthly_totals(cube),
+        ("market_share", "output"): market.market_share(cube, 3),
+        ("crm_features", "output"): crm_plans.crm_features(common.events(spark, base_dir)),
+    }
+    return checks.stage_column_contracts(spark, stages)
+
+
+def feature_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation counts of the feature outputs' laws."""
+    sales = common.clean_sales(spark, base_dir)
+    events = common.events(spark, base_dir)
+    cube = market.sales_cube(sales)
+    return checks.feature_invariants(sales, events, market.market_share(cube, 3), crm_plans.crm_features(events))
