@@ -40,11 +40,17 @@ def crm_features(events: DataFrame, window: int = DEFAULT_EVENT_WINDOW,
     ``len(weights)`` months with ``weights``, oldest first. Both are null while
     their frame is not yet full.
     """
+    return features_from_counts(crm_monthly_counts(events), window, weights)
+
+
+def features_from_counts(counts: DataFrame, window: int = DEFAULT_EVENT_WINDOW,
+                         weights: Sequence[float] = DEFAULT_EVENT_WEIGHTS) -> DataFrame:
+    """CRM features from sparse (acct_id, date, sum_events) monthly counts."""
     if window < 1:
         raise ValueError(f"event window must be at least 1, got {window}")
     if not weights:
         raise ValueError("event weights must not be empty")
-    filled = fill_months(crm_monthly_counts(events), ["acct_id"], {"sum_events": 0})
+    filled = fill_months(counts, ["acct_id"], {"sum_events": 0})
     out = filled.select(
         "acct_id", "date", F.col("sum_events").cast("bigint").alias("sum_events"),
         trailing_mean("sum_events", window, ["acct_id"]).alias("lagged_sum_events"),

@@ -1,0 +1,77 @@
+"""Bucketed Parquet tables whose touched buckets are replaced per batch."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from sharelens.session import checkpoint_dir
+
+BUCKET = "_bucket"
+LIVE = "_live"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Stable hash bucket of a key column."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _read_raw(spark: SparkSession, path: str) -> DataFrame | None:
+    if "://" not in path and not os.path.exists(path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The live rows of the stored table at ``path``, or None if nothing was written yet."""
+    raw = _read_raw(spark, path)
+    if raw is None:
+        return None
+    return raw.where(F.col(LIVE)).drop(LIVE, BUCKET)
+
+
+def replace_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Overwrite exactly the buckets present in ``rows`` (which carry ``_bucket``).
+
+    ``rows`` is checkpointed first (to the shared checkpoint folder), so the
+    write never reads the files it replaces.
+    """
+    checkpoint_dir(spark)
+    frozen = rows.checkpoint(eager=True)
+    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced_keys: DataFrame,
+                 key: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace all stored rows whose ``key`` occurs in ``replaced_keys`` by ``new_rows``.
+
+    Only the buckets of the replaced keys are rewritten. Rows of other keys in
+    those buckets are kept as they are.
+    """
+    keys = replaced_keys.select(key).distinct().withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    touched = keys.select(BUCKET).distinct()
+    incoming = (new_rows.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+                .withColumn(LIVE, F.lit(True)))
+    # One placeholder row per touched bucket, so a bucket whose rows all go
+    # away is still rewritten (and thereby emptied).
+    placeholders = touched.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in new_rows.schema.fields],
+        BUCKET, F.lit(False).alias(LIVE))
+    stored = _read_raw(spark, path)
+    if stored is not None:
+        kept = (stored.where(F.col(LIVE)).join(touched, BUCKET, "left_semi")
+                .join(keys.select(key), key, "left_anti"))
+        incoming = kept.unionByName(incoming.select(*kept.columns))
+    replace_buckets(spark, path, incoming.unionByName(placeholders.select(*incoming.columns)))
+
+
+def store_path(root: str, name: str) -> str:
+    return os.path.join(root, name)
