@@ -93,12 +93,12 @@ def account_feature_table(spark: SparkSession, base_dir: str, share_window: int
     sales = common.clean_sales(spark, base_dir)
     events = common.events(spark, base_dir)
     catalog = common.catalog(spark, base_dir) if compat else None
+    cube = market.sales_cube(sales)
     table = feature_table(sales, events, share_window, event_window, event_weights,
-                          compat=compat, catalog=catalog)
+                          compat=compat, catalog=catalog, cube=cube)
     if output_dir:
         outputs = {"feature_table": table}
         if write_stages:
-            cube = market.sales_cube(sales)
             share = (market.market_share_compat(cube, catalog, share_window) if compat
                      else market.market_share(cube, share_window))
             outputs.update({

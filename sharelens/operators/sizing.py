@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a dimension-like side (alias lookups, product lists)
-# that may be shipped to every task.
+from sharelens.session import checkpoint_dir
+
+# Upper bound on rows of a small side (alias lookups, product lists, month
+# tables) that may be shipped to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -22,3 +24,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for compact intermediates read by several branches of a job (so the
+    expensive input is decoded once) and to cut lineage, so a lost executor
+    does not recompute everything before this point.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

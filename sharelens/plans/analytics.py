@@ -11,7 +11,8 @@ from sharelens.functions.arith import safe_ratio
 from sharelens.functions.dates import month_start, months_between_months, quarter_start
 from sharelens.operators.timeseries import fill_months, month_window, trailing_mean
 from sharelens.plans.crm import CRM_FEATURE_STEPS
-from sharelens.plans.market import MARKET_SHARE_STEPS, calendar_bounds, monthly_totals, sales_calendar
+from sharelens.plans.market import (
+    MARKET_SHARE_STEPS, calendar_bounds, month_table, monthly_totals, sales_calendar)
 from sharelens.sources.crm import TYPED_EVENTS_CTE, TYPED_EVENTS_SQL_CTE
 from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
 
@@ -50,7 +51,7 @@ def product_market_share(cube: DataFrame) -> DataFrame:
              .groupBy("product_name", "acct_id", "date")
              .agg(F.coalesce(F.sum("unit_sales"), F.lit(0)).cast("bigint").alias("unit_sales")))
     grid = fill_months(cells, ["product_name", "acct_id"], {"unit_sales": 0}, span_start=lo, span_end=hi)
-    joined = grid.join(totals, "date", "left").withColumn(
+    joined = grid.join(month_table(totals), "date", "left").withColumn(
         "all_product_unit_sales", F.coalesce("all_product_unit_sales", F.lit(0)).cast("bigint"))
     return joined.select("product_name", "acct_id", "date", "unit_sales", "all_product_unit_sales",
                          safe_ratio(F.col("unit_sales"), F.col("all_product_unit_sales")).alias("market_share"))

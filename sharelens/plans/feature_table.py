@@ -27,15 +27,17 @@ def join_features(share: DataFrame, crm: DataFrame) -> DataFrame:
 def feature_table(sales: DataFrame, events: DataFrame, share_window: int = 3,
                   event_window: int = crm_plans.DEFAULT_EVENT_WINDOW,
                   event_weights: Sequence[float] = crm_plans.DEFAULT_EVENT_WEIGHTS,
-                  compat: bool = False, catalog: DataFrame | None = None) -> DataFrame:
+                  compat: bool = False, catalog: DataFrame | None = None,
+                  cube: DataFrame | None = None) -> DataFrame:
     """The whole job over a clean sales table and typed CRM events.
 
     Column contracts are checked at each stage boundary. With ``compat`` the
-    share side keeps the original arithmetic (needs ``catalog``).
+    share side keeps the original arithmetic (needs ``catalog``). A sales cube
+    already built from ``sales`` may be passed to avoid building it again.
     """
     require_columns(sales, market.SALES_STAGE_INPUT, "monthly_totals", "input")
     require_columns(sales, market.SALES_STAGE_INPUT, "market_share", "input")
-    cube = market.sales_cube(sales)
+    cube = market.sales_cube(sales) if cube is None else cube
     require_columns(market.monthly_totals(cube), market.TOTALS_OUTPUT, "monthly_totals", "output")
     if compat:
         if catalog is None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sharelens.functions.arith import compat_ratio, safe_ratio
 from sharelens.functions.dates import month_start
 from sharelens.operators.contracts import require_columns
+from sharelens.operators.sizing import bounded_broadcast, materialize
 from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
 from sharelens.operators.timeseries import (
     fill_months, month_index, trailing_mean)
@@ -26,11 +27,23 @@ SHARE_COLUMNS = ["acct_id", "date", "unit_sales", "all_product_unit_sales", "mar
                  "lagged_unit_sales", "lagged_market_share"]
 
 
-def sales_cube(sales: DataFrame) -> DataFrame:
-    """Units and records per (acct_id, product_name, focal, month); null accounts form a group."""
-    return (sales.groupBy("acct_id", "product_name", "focal", month_start("date").alias("date"))
+def sales_cube(sales: DataFrame, materialized: bool = True) -> DataFrame:
+    """Units and records per (acct_id, product_name, focal, month); null accounts form a group.
+
+    The cube is partially aggregated before its shuffle and, by default,
+    written to the shared checkpoint folder: every later branch (totals,
+    calendar, focal grid) reads the compact copy, so the export bodies are
+    decoded once per job and lineage is cut at this point.
+    """
+    cube = (sales.groupBy("acct_id", "product_name", "focal", month_start("date").alias("date"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum("unit_sales").cast("bigint").alias("unit_sales")))
+    return materialize(cube) if materialized else cube
+
+
+def month_table(df: DataFrame) -> DataFrame:
+    """Broadcast a per-month table after checking it is small; else leave the join to Spark."""
+    return bounded_broadcast(df)
 
 
 def product_month_units(cube: DataFrame) -> DataFrame:
@@ -92,7 +105,7 @@ def focal_monthly_units(cube: DataFrame) -> DataFrame:
     lo, hi = calendar_bounds(totals)
     grid = fill_months(focal_cells(cube), ["acct_id"], {"unit_sales": 0, "focal_records": 0},
                        span_start=lo, span_end=hi)
-    return (grid.join(totals, "date", "left")
+    return (grid.join(month_table(totals), "date", "left")
             .select("acct_id", "date", "unit_sales",
                     F.coalesce("all_product_unit_sales", F.lit(0)).cast("bigint").alias("all_product_unit_sales"),
                     F.col("focal_records").cast("bigint").alias("focal_records")))
@@ -132,7 +145,7 @@ def market_share_compat(cube: DataFrame, catalog: DataFrame, window: int = 3) ->
     grid = focal_monthly_units(cube)
     compat_totals = monthly_totals_compat(cube, catalog).select(
         "date", F.col("all_product_unit_sales").alias("_compat_total"))
-    inflated = (grid.drop("all_product_unit_sales").join(compat_totals, "date", "left")
+    inflated = (grid.drop("all_product_unit_sales").join(month_table(compat_totals), "date", "left")
                 .withColumn("_denominator",
                             (F.coalesce("_compat_total", F.lit(0))
                              * F.greatest(F.col("focal_records"), F.lit(1))).cast("bigint")))

@@ -56,12 +56,14 @@ def decoded_records_column(body: Column | None = None) -> Column:
     outer = _inner_text(body)
     inner = outer.getItem(0)
     records = F.from_json(inner, RECORD_FIELDS_DDL)
+    # from_json wraps a lone object into a one-element array and yields null
+    # for arrays holding non-objects, so besides a non-null parse it is enough
+    # that the outer value is an array of one string and the inner text an array.
     well_formed = (
         body.rlike(r"^\s*\[\s*\"")
         & (F.size(outer) == 1)
-        & F.json_array_length(inner).isNotNull()
-        & records.isNotNull()
-        & (F.size(records) == F.json_array_length(inner)))
+        & inner.rlike(r"^\s*\[")
+        & records.isNotNull())
     return F.when(F.coalesce(well_formed, F.lit(False)), records)
 
 
