@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.jobs import common
-from sharelens.plans import analytics, approx, checks, market
+from sharelens.plans import analytics, approx, checks, market, models
 from sharelens.plans import crm as crm_plans
 from sharelens.plans.feature_table import feature_table
 
@@ -193,3 +193,13 @@ def feature_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
     events = common.events(spark, base_dir)
     cube = market.sales_cube(sales)
     return checks.feature_invariants(sales, events, market.market_share(cube, 3), crm_plans.crm_features(events))
+
+
+def focal_units_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of each focal account's focal units for the next three months."""
+    return models.focal_units_forecast(_share(spark, base_dir), crm_plans.crm_features(common.events(spark, base_dir)))
+
+
+def account_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts grouped into segments by share and CRM profiles."""
+    return models.account_segments(_share(spark, base_dir), crm_plans.crm_features(common.events(spark, base_dir)))
