@@ -5,7 +5,7 @@ allowance; a month's count is emitted once, when the watermark passes the end
 of the month, and events for a month that has already closed are dropped.
 
 Calendar months have no fixed length, so they are expressed as session windows
-with a per-event gap reaching exactly to the end of the event's month: all
+with a per-event gap reaching to the end of the event's month: all
 events of an account's month merge into one session ending at the month's end,
 and sessions never cross into the next month. Spark keeps the open months in
 its state store, so counts are exactly once across restarts.
@@ -27,7 +27,10 @@ def monthly_closing_counts(raw_events: DataFrame, allowance_days: int = DEFAULT_
     """Streaming counts per account and month, emitted when the month closes (append mode)."""
     events = typed_events(raw_events).withColumn("event_ts", F.col("date").cast("timestamp"))
     month_end = F.add_months(F.col("month"), 1).cast("timestamp")
-    gap = F.concat((F.unix_timestamp(month_end) - F.unix_timestamp("event_ts")).cast("string"), F.lit(" seconds"))
+    # The session of an event reaches to one second before the month's end, so
+    # a session never touches the first instant of the next month.
+    seconds = F.unix_timestamp(month_end) - F.unix_timestamp("event_ts") - 1
+    gap = F.concat(seconds.cast("string"), F.lit(" seconds"))
     counts = (events.withWatermark("event_ts", f"{allowance_days} days")
               .groupBy("acct_id", F.session_window("event_ts", gap).alias("_w"))
               .agg(F.count(F.lit(1)).alias("sum_events")))
