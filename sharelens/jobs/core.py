@@ -15,14 +15,27 @@ from sharelens.sources.crm import CRM_COLUMNS
 from sharelens.sources.sales import sales_table
 
 
-def sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delivered export files to one typed sales table with canonical product names."""
-    return sales_table(common.clean_sales(spark, base_dir))
+def sales_ingest(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """Delivered export files to one typed sales table with canonical product names.
+
+    With ``output_path`` the table is also written there as Parquet, replacing
+    earlier output.
+    """
+    table = sales_table(common.clean_sales(spark, base_dir))
+    if output_path:
+        table.write.mode("overwrite").parquet(output_path)
+    return table
 
 
-def crm_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The CRM log typed: days parsed, months bucketed, events without account dropped."""
-    return common.events(spark, base_dir).select(*CRM_COLUMNS)
+def crm_ingest(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """The CRM log typed: days parsed, months bucketed, events without account dropped.
+
+    With ``output_path`` the typed table is also written there as Parquet.
+    """
+    table = common.events(spark, base_dir).select(*CRM_COLUMNS)
+    if output_path:
+        table.write.mode("overwrite").parquet(output_path)
+    return table
 
 
 def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
