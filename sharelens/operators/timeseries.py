@@ -20,6 +20,10 @@ def one_month() -> Column:
     return F.expr("INTERVAL 1 MONTH")
 
 
+# Longest trailing window computed from offset (lag) terms.
+MAX_LAG_TERMS = 12
+
+
 def month_window(keys: Sequence[str], order: str = "date") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
 
@@ -61,6 +65,14 @@ def trailing_mean(col: str, n: int, keys: Sequence[str], order: str = "date") ->
     """
     if n < 1:
         raise ValueError(f"trailing window must be at least 1, got {n}")
+    if n <= MAX_LAG_TERMS:
+        # Offset windows are cheaper than a sliding aggregate frame; a null
+        # term (warm-up, or a null value) makes the mean null like a short frame.
+        w = month_window(keys, order)
+        total = F.col(col).cast("double")
+        for back in range(1, n):
+            total = total + F.lag(F.col(col), back).over(w).cast("double")
+        return total / F.lit(float(n))
     frame = month_window(keys, order).rowsBetween(1 - n, 0)
     return F.when(F.count(F.col(col)).over(frame) == n, F.avg(F.col(col)).over(frame))
 
