@@ -9,7 +9,7 @@ from sharelens.functions.dates import month_start, months_between_months
 from sharelens.functions.text import normalise_kind
 from sharelens.plans.market import calendar_bounds
 from sharelens.sources.exports import (
-    counted_exports, decoded_records_column, file_listing, latest_deliveries)
+    counted_exports, decoded_records_column, file_listing, latest_deliveries, spread_for_decoding)
 from sharelens.sources.crm import TYPED_EVENTS_CTE, TYPED_EVENTS_SQL_CTE
 from sharelens.sources.products import canonicalise
 from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
@@ -39,7 +39,7 @@ def sales_file_audit(sales_files: DataFrame) -> DataFrame:
     Works on each body's record array in place (no explode, no shuffle beyond
     picking the latest delivery); a malformed body is reported, not fatal.
     """
-    files = latest_deliveries(sales_files).select("file_name", "body")
+    files = spread_for_decoding(latest_deliveries(sales_files).select("file_name", "body"))
     records = decoded_records_column(F.col("body"))
     file_month = named_month(F.col("file_name"))
 
@@ -64,7 +64,7 @@ def sales_file_audit(sales_files: DataFrame) -> DataFrame:
 def redelivered_file_changes(sales_files: DataFrame) -> DataFrame:
     """Files delivered with at least two different bodies: first versus latest delivery."""
     records = decoded_records_column(F.col("body"))
-    per_delivery = counted_exports(sales_files).select(
+    per_delivery = spread_for_decoding(counted_exports(sales_files)).select(
         "file_name", "received_at", F.sha2("body", 256).alias("_digest"),
         F.when(records.isNotNull(), F.size(records)).cast("bigint").alias("_records"),
         F.when(records.isNotNull(), F.aggregate(

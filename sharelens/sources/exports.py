@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharelens.operators.sizing import bounded_broadcast
+
 EXPORT_SUFFIX = ".json"
 
 # Fields of one sales record as delivered; read as text first and typed
@@ -31,15 +33,26 @@ def counted_exports(sales_files: DataFrame) -> DataFrame:
 def latest_deliveries(sales_files: DataFrame) -> DataFrame:
     """The valid delivery of every counted export file: its latest ``received_at``.
 
-    Copies delivered at the same time are identical rows and count once. One
-    shuffle on ``file_name``; Spark limits each file to its top row before the
-    shuffle, so earlier deliveries' bodies do not travel.
+    Copies delivered at the same time are identical rows and count once.
+    Re-deliveries and copies are rare, so they are found from the narrow
+    (file_name, received_at) columns alone; that small set is size-checked and
+    broadcast, and every other delivery passes through where it was read, so
+    export bodies are not shuffled. Only copies of a latest delivery go
+    through a shuffle, to keep one of each.
     """
-    newest_first = Window.partitionBy("file_name").orderBy(F.col("received_at").desc())
-    return (counted_exports(sales_files)
-            .withColumn("_delivery_rank", F.row_number().over(newest_first))
-            .where(F.col("_delivery_rank") == 1)
-            .drop("_delivery_rank"))
+    counted = counted_exports(sales_files)
+    deliveries = counted.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("_copies"))
+    newest = F.max("received_at").over(Window.partitionBy("file_name"))
+    special = (deliveries.withColumn("_newest", newest)
+               .where((F.col("received_at") < F.col("_newest")) | (F.col("_copies") > 1))
+               .select("file_name", "received_at",
+                       (F.col("received_at") == F.col("_newest")).alias("_keep")))
+    special = bounded_broadcast(special)
+    keys = ["file_name", "received_at"]
+    single = counted.join(special, keys, "left_anti")
+    copies = (counted.join(special.where(F.col("_keep")).drop("_keep"), keys, "left_semi")
+              .dropDuplicates(keys))
+    return single.unionByName(copies)
 
 
 def _inner_text(body: Column) -> Column:
@@ -96,10 +109,22 @@ def explode_records(files: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
+def spread_for_decoding(files: DataFrame) -> DataFrame:
+    """Give the CPU-heavy decode at least one task per core.
+
+    Large inputs already have many more splits than cores and are left as
+    read; a handful of big bodies packed in one file is spread round-robin.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def raw_sales_records(sales_files: DataFrame, strict: bool = True) -> DataFrame:
     """Typed records of every counted export at its valid delivery, names as delivered."""
     files = latest_deliveries(sales_files).select("file_name", "distributor", "body")
-    return explode_records(files, strict=strict)
+    return explode_records(spread_for_decoding(files), strict=strict)
 
 
 def file_listing(sales_files: DataFrame) -> DataFrame:
