@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sharelens.functions.dates import month_start, months_between_months
 from sharelens.functions.text import normalise_kind
+from sharelens.operators.sizing import bounded_broadcast
 from sharelens.plans.market import calendar_bounds
 from sharelens.sources.exports import (
     counted_exports, decoded_records_column, file_listing, latest_deliveries, spread_for_decoding)
@@ -62,20 +63,28 @@ def sales_file_audit(sales_files: DataFrame) -> DataFrame:
 
 
 def redelivered_file_changes(sales_files: DataFrame) -> DataFrame:
-    """Files delivered with at least two different bodies: first versus latest delivery."""
+    """Files delivered with at least two different bodies: first versus latest delivery.
+
+    Such files are found from body digests alone (a small, size-checked set),
+    and only their deliveries are decoded.
+    """
+    counted = counted_exports(sales_files)
+    changed = (counted.groupBy("file_name", F.sha2("body", 256).alias("_digest")).agg(F.lit(1).alias("_one"))
+               .groupBy("file_name").agg(F.count(F.lit(1)).alias("_bodies"))
+               .where(F.col("_bodies") >= 2).select("file_name"))
+    deliveries = spread_for_decoding(counted.join(bounded_broadcast(changed), "file_name", "left_semi"))
     records = decoded_records_column(F.col("body"))
-    per_delivery = spread_for_decoding(counted_exports(sales_files)).select(
-        "file_name", "received_at", F.sha2("body", 256).alias("_digest"),
+    per_delivery = deliveries.select(
+        "file_name", "received_at",
         F.when(records.isNotNull(), F.size(records)).cast("bigint").alias("_records"),
         F.when(records.isNotNull(), F.aggregate(
             records, F.lit(0).cast("bigint"),
             lambda acc, r: acc + F.coalesce(r["unit_sales"], F.lit(0)))).alias("_units"))
     first = F.struct("received_at", "_records", "_units")
     summary = per_delivery.groupBy("file_name").agg(
-        F.count_distinct("_digest").alias("_bodies"),
         F.min_by(first, "received_at").alias("_first"),
         F.max_by(first, "received_at").alias("_latest"))
-    return summary.where(F.col("_bodies") >= 2).select(
+    return summary.select(
         "file_name",
         F.col("_first.received_at").alias("first_received_at"),
         F.col("_latest.received_at").alias("latest_received_at"),
