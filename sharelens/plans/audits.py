@@ -40,7 +40,7 @@ def sales_file_audit(sales_files: DataFrame) -> DataFrame:
     Works on each body's record array in place (no explode, no shuffle beyond
     picking the latest delivery); a malformed body is reported, not fatal.
     """
-    files = spread_for_decoding(latest_deliveries(sales_files).select("file_name", "body"))
+    files = spread_for_decoding(latest_deliveries(sales_files).select("file_name", "body"), sales_files)
     records = decoded_records_column(F.col("body"))
     file_month = named_month(F.col("file_name"))
 
@@ -72,7 +72,8 @@ def redelivered_file_changes(sales_files: DataFrame) -> DataFrame:
     changed = (counted.groupBy("file_name", F.sha2("body", 256).alias("_digest")).agg(F.lit(1).alias("_one"))
                .groupBy("file_name").agg(F.count(F.lit(1)).alias("_bodies"))
                .where(F.col("_bodies") >= 2).select("file_name"))
-    deliveries = spread_for_decoding(counted.join(bounded_broadcast(changed), "file_name", "left_semi"))
+    deliveries = spread_for_decoding(counted.join(bounded_broadcast(changed), "file_name", "left_semi"),
+                                     sales_files)
     records = decoded_records_column(F.col("body"))
     per_delivery = deliveries.select(
         "file_name", "received_at",

@@ -109,22 +109,23 @@ def explode_records(files: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def spread_for_decoding(files: DataFrame) -> DataFrame:
+def spread_for_decoding(files: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Give the CPU-heavy decode at least one task per core.
 
     Large inputs already have many more splits than cores and are left as
     read; a handful of big bodies packed in one file is spread round-robin.
+    The split count is taken from ``source`` (the scan ``files`` comes from)
+    when given, which is known without running anything.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    splits = (source if source is not None else files).rdd.getNumPartitions()
+    return files.repartition(cores) if splits < cores else files
 
 
 def raw_sales_records(sales_files: DataFrame, strict: bool = True) -> DataFrame:
     """Typed records of every counted export at its valid delivery, names as delivered."""
     files = latest_deliveries(sales_files).select("file_name", "distributor", "body")
-    return explode_records(spread_for_decoding(files), strict=strict)
+    return explode_records(spread_for_decoding(files, sales_files), strict=strict)
 
 
 def file_listing(sales_files: DataFrame) -> DataFrame:
