@@ -70,8 +70,7 @@ def test_raw_names_keep_white_space_and_unicode_form(spark):
 
 
 def test_strip_keeps_inner_space(spark):
-    got = spark.range(1).select(strip_unicode_space(
-        __import__("pyspark.sql.functions", fromlist=["lit"]).lit("  a  b\t\n")).alias("x")).collect()
+    got = spark.range(1).select(strip_unicode_space(F.lit("\u00a0 a  b\t\n\u2003")).alias("x")).collect()
     assert got[0]["x"] == "a  b"
 
 
