@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.plans import market
 from sharelens.sources import crm, order_views, sales
-from sharelens.sources.products import canonicalise
+from sharelens.sources.products import canonicalise_with_map
 from sharelens.sources.tables import InputTables
 
 
@@ -34,7 +34,8 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_view_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     t = inputs(spark, base_dir)
     records = order_views.order_sales_records(t.lineitem, t.orders)
-    return canonicalise(records, order_views.original_alias_table(spark))
+    return canonicalise_with_map(records, order_views.ORIGINAL_PRODUCT_ALIASES,
+                                 order_views.ORIGINAL_FOCAL_PRODUCT)
 
 
 def order_view_events(spark: SparkSession, base_dir: str) -> DataFrame:

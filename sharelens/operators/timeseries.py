@@ -39,6 +39,11 @@ def fill_months(sparse: DataFrame, keys: Sequence[str], measures: Mapping[str, o
     months take the ``measures`` fill values (e.g. 0); other columns of the
     sparse rows are not carried. Rows outside a given span are kept as they are.
     """
+    # The series expand many times over their sparse input, so the partition
+    # count is fixed here rather than left to adaptive coalescing, which would
+    # size partitions by the small input.
+    partitions = int(sparse.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sparse = sparse.repartition(partitions, *keys)
     w = month_window(keys, date_col)
     prev = F.lag(date_col).over(w)
     nxt = F.lead(date_col).over(w)

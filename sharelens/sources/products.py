@@ -47,6 +47,29 @@ def canonicalise(records: DataFrame, product_aliases: DataFrame,
     return joined.select(*records.columns, product.alias("product_name"), focal.alias("focal"))
 
 
+def canonicalise_with_map(records: DataFrame, aliases: dict[str, list[str]], focal_product: str,
+                          raw_col: str = "raw_product_name", strict: bool = True) -> DataFrame:
+    """``canonicalise`` for a fixed alias map given in code.
+
+    The map becomes one literal map expression (alias -> product, and each
+    product -> itself; the first listing of an alias wins), so no join is needed.
+    """
+    pairs: dict[str, str] = {}
+    for product, spellings in aliases.items():
+        for name in [*spellings, product]:
+            pairs.setdefault(name, product)
+    lookup = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
+    keyed = records.withColumn("_product", F.try_element_at(lookup, strip_unicode_space(F.col(raw_col))))
+    known = F.col("_product").isNotNull()
+    product, focal = F.col("_product"), F.col("_product") == F.lit(focal_product)
+    if strict:
+        failure = F.raise_error(F.concat(
+            F.lit("unknown product name: '"), F.coalesce(F.col(raw_col), F.lit("<null>")), F.lit("'")))
+        product = F.when(known, product).otherwise(failure)
+        focal = F.when(known, focal).otherwise(failure)
+    return keyed.select(*records.columns, product.alias("product_name"), focal.alias("focal"))
+
+
 def product_column_name(product: str) -> str:
     """Column name for a product: lower-cased, accents dropped (``Zentiräl`` -> ``zentiral``)."""
     folded = unicodedata.normalize("NFKD", product)
