@@ -6,6 +6,7 @@ the bound the plain join is kept and adaptive execution picks the strategy.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """Return ``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
+    the side turns out to be large. A small side is kept (memory, spilling to
+    disk) so the broadcast does not compute it again; a lost copy is simply
+    recomputed.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        kept.count()
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def materialize(df: DataFrame) -> DataFrame:
