@@ -8,11 +8,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sharelens.sources import versioned
+
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV with a header, replacing any previous output at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return path
+    """Write ``df`` as CSV with a header as the new current output at ``path``.
+
+    The output is versioned (see ``sources.versioned``): earlier outputs are
+    superseded, not deleted. Returns the folder written.
+    """
+    return versioned.write_table(df, path, "csv", header="true")
 
 
 def write_outputs(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
@@ -24,7 +29,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header, binding columns by header name, then casting to ``schema``.
 
     An explicit reader schema would bind by position, so every column is read
-    as text, selected by name and cast.
+    as text, selected by name and cast. A versioned output folder is resolved
+    to its current version.
     """
+    path = versioned.current_folder(spark, path) or path
     text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return text.select(*[text[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

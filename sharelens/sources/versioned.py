@@ -1,0 +1,85 @@
+"""Versioned outputs: replace a table's contents without deleting anything.
+
+Every write goes to a fresh folder below the table's path and is committed by
+appending one row per written part to the table's ``_versions`` manifest.
+Readers take, per part, the latest committed folder. Nothing is overwritten
+or removed, so a failed write leaves an unreferenced folder and the previous
+contents stay current; old versions remain for the operator to expire.
+
+A table has one part ("all") or, for bucketed tables, one part per bucket;
+replacing a bucket writes only that bucket.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+MANIFEST = "_versions"
+WHOLE = "all"
+
+
+def _new_version() -> str:
+    return f"v-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, path: str, version: str, parts: list[str]) -> None:
+    written = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(part, version, written) for part in parts]
+    (spark.createDataFrame(rows, "part string, version string, written_at timestamp_ntz")
+     .write.mode("append").parquet(os.path.join(path, MANIFEST)))
+
+
+def current_parts(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """Latest committed folder of each part, or None if the table was never written."""
+    try:
+        manifest = spark.read.parquet(os.path.join(path, MANIFEST))
+    except AnalysisException:
+        return None
+    latest = manifest.groupBy("part").agg(F.max_by("version", F.struct("written_at", "version")).alias("v"))
+    return {r["part"]: r["v"] for r in latest.collect()}
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> str:
+    """Write ``df`` as the new current contents of the table at ``path``."""
+    version = _new_version()
+    target = os.path.join(path, version)
+    df.write.mode("errorifexists").format(fmt).options(**options).save(target)
+    _commit(df.sparkSession, path, version, [WHOLE])
+    return target
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder of the current contents of a whole (unbucketed) versioned table."""
+    parts = current_parts(spark, path)
+    if not parts or WHOLE not in parts:
+        return None
+    return os.path.join(path, parts[WHOLE])
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None,
+               **options: str) -> DataFrame | None:
+    """The current contents of a versioned table, or None if it was never written."""
+    parts = current_parts(spark, path)
+    if not parts:
+        return None
+    folders = [os.path.join(path, version) if part == WHOLE else os.path.join(path, version, f"_bucket={part}")
+               for part, version in sorted(parts.items())]
+    reader = spark.read.format(fmt).options(**options)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.load(folders)
+
+
+def write_buckets(df: DataFrame, path: str, bucket_col: str) -> None:
+    """Write the buckets present in ``df`` as their new current versions (others stay)."""
+    version = _new_version()
+    df.write.mode("errorifexists").partitionBy(bucket_col).parquet(os.path.join(path, version))
+    buckets = [str(r[0]) for r in df.select(bucket_col).distinct().collect()]
+    if buckets:
+        _commit(df.sparkSession, path, version, buckets)

@@ -1,14 +1,16 @@
-"""Bucketed Parquet tables whose touched buckets are replaced per batch."""
+"""Bucketed Parquet tables whose touched buckets are replaced per batch.
 
-from __future__ import annotations
+Buckets are versioned (see ``sources.versioned``): replacing a bucket writes
+a new folder and commits it in the table's manifest; nothing is deleted.
+"""
 
-import os
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sharelens.session import checkpoint_dir
+from sharelens.sources import versioned
 
 BUCKET = "_bucket"
 LIVE = "_live"
@@ -21,12 +23,7 @@ def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def _read_raw(spark: SparkSession, path: str) -> DataFrame | None:
-    if "://" not in path and not os.path.exists(path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return versioned.read_table(spark, path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,15 +35,14 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def replace_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Overwrite exactly the buckets present in ``rows`` (which carry ``_bucket``).
+    """Write the buckets present in ``rows`` (which carry ``_bucket``) as new versions.
 
     ``rows`` is checkpointed first (to the shared checkpoint folder), so the
-    write never reads the files it replaces.
+    write does not depend on the versions it supersedes.
     """
     checkpoint_dir(spark)
     frozen = rows.checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    versioned.write_buckets(frozen, path, BUCKET)
 
 
 def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced_keys: DataFrame,
@@ -67,6 +63,7 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced_k
         BUCKET, F.lit(False).alias(LIVE))
     stored = _read_raw(spark, path)
     if stored is not None:
+        stored = stored.withColumn(BUCKET, bucket_of(F.col(key), buckets))
         kept = (stored.where(F.col(LIVE)).join(touched, BUCKET, "left_semi")
                 .join(keys.select(key), key, "left_anti"))
         incoming = kept.unionByName(incoming.select(*kept.columns))

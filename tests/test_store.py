@@ -1,0 +1,35 @@
+"""Versioned bucket store: replaced keys, untouched keys, emptied buckets, no deletion."""
+
+import os
+import tempfile
+
+from sharelens.sources import versioned
+from sharelens.streaming.store import read_store, replace_rows
+
+
+def _rows(df):
+    return sorted((r["k"], r["v"]) for r in df.collect())
+
+
+def test_replace_rows_keeps_other_keys_and_never_deletes(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sharelens-store-"), "t")
+    first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "k string, v int")
+    replace_rows(spark, path, first, first.select("k"), "k", buckets=4)
+    assert _rows(read_store(spark, path)) == [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
+    folders_before = set(os.listdir(path))
+    update = spark.createDataFrame([("a", 9)], "k string, v int")
+    replace_rows(spark, path, update, update.select("k"), "k", buckets=4)
+    assert _rows(read_store(spark, path)) == [("a", 9), ("b", 3), ("c", 4)]
+    gone = spark.createDataFrame([("b",)], "k string")
+    replace_rows(spark, path, spark.createDataFrame([], "k string, v int"), gone, "k", buckets=4)
+    assert _rows(read_store(spark, path)) == [("a", 9), ("c", 4)]
+    assert folders_before <= set(os.listdir(path))
+
+
+def test_versioned_table_switches_to_the_latest_write(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sharelens-versions-"), "t")
+    assert versioned.read_table(spark, path) is None
+    versioned.write_table(spark.createDataFrame([(1,)], "x int"), path)
+    versioned.write_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert sorted(r["x"] for r in versioned.read_table(spark, path).collect()) == [2, 3]
+    assert len([f for f in os.listdir(path) if f.startswith("v-")]) == 2
