@@ -12,7 +12,7 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def compat_ratio(num: Column, den: Column) -> Column:
-    """num / den as the original float arithmetic gave it.
+    """num / den as the legacy float arithmetic gave it.
 
     A zero denominator gives signed infinity for a non-zero numerator and null
     (not NaN) for 0 / 0; a null side gives null.

@@ -34,8 +34,8 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_view_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     t = inputs(spark, base_dir)
     records = order_views.order_sales_records(t.lineitem, t.orders)
-    return canonicalise_with_map(records, order_views.ORIGINAL_PRODUCT_ALIASES,
-                                 order_views.ORIGINAL_FOCAL_PRODUCT)
+    return canonicalise_with_map(records, order_views.LEGACY_PRODUCT_ALIASES,
+                                 order_views.LEGACY_FOCAL_PRODUCT)
 
 
 def order_view_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,12 +44,12 @@ def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_totals_compat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly totals as the original job computed them (lost when a product misses a month)."""
+    """Monthly totals as the legacy job computed them (lost when a product misses a month)."""
     return market.monthly_totals_compat(common.cube(spark, base_dir), common.catalog(spark, base_dir))
 
 
 def product_month_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Units per month in one column per product, with the original null-propagating total."""
+    """Units per month in one column per product, with the legacy null-propagating total."""
     products = pivot.catalogue_products(common.inputs(spark, base_dir).product_aliases)
     return pivot.product_month_pivot(common.cube(spark, base_dir), products)
 
@@ -71,7 +71,7 @@ def market_share(spark: SparkSession, base_dir: str, window: int = 3) -> DataFra
 
 
 def market_share_compat(spark: SparkSession, base_dir: str, window: int = 3) -> DataFrame:
-    """Market share with the original job's denominators and infinities."""
+    """Market share with the legacy job's denominators and infinities."""
     return market.market_share_compat(common.cube(spark, base_dir),
                                       common.catalog(spark, base_dir), window)
 
@@ -126,7 +126,7 @@ def account_feature_table(spark: SparkSession, base_dir: str, share_window: int
 
 def account_feature_table_compat(spark: SparkSession, base_dir: str,
                                  output_dir: str | None = None) -> DataFrame:
-    """The feature table with the original share arithmetic kept."""
+    """The feature table with the legacy share arithmetic kept."""
     return account_feature_table(spark, base_dir, output_dir=output_dir, compat=True)
 
 

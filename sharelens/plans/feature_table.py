@@ -32,7 +32,7 @@ def feature_table(sales: DataFrame, events: DataFrame, share_window: int = 3,
     """The whole job over a clean sales table and typed CRM events.
 
     Column contracts are checked at each stage boundary. With ``compat`` the
-    share side keeps the original arithmetic (needs ``catalog``). A sales cube
+    share side keeps the legacy arithmetic (needs ``catalog``). A sales cube
     already built from ``sales`` may be passed to avoid building it again.
     """
     require_columns(sales, market.SALES_STAGE_INPUT, "monthly_totals", "input")

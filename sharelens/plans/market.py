@@ -65,7 +65,7 @@ def catalog_size(catalog: DataFrame) -> Column:
 
 
 def monthly_totals_compat(cube: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Monthly totals as the original job took them from its pivot.
+    """Monthly totals as the legacy job took them from its pivot.
 
     The total is null for a month in which any catalogue product has no
     (non-null) units cell.
@@ -136,7 +136,7 @@ def market_share(cube: DataFrame, window: int = 3) -> DataFrame:
 
 
 def market_share_compat(cube: DataFrame, catalog: DataFrame, window: int = 3) -> DataFrame:
-    """Market share with the original job's arithmetic.
+    """Market share with the legacy job's arithmetic.
 
     The month total is lost (0) when a catalogue product misses the month, and
     it is multiplied by the number of the account's focal records in the month

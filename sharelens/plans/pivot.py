@@ -1,4 +1,4 @@
-"""Date-by-product pivot of units, as the original job's totals were taken."""
+"""Date-by-product pivot of units, as the legacy job's totals were taken."""
 
 from __future__ import annotations
 

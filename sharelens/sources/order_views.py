@@ -1,7 +1,7 @@
 """Sales and CRM views over generic order tables (``lineitem``, ``orders``).
 
 They let the feature jobs run on any order data: a line item becomes a sales
-record whose product spelling is chosen from the original job's raw spellings,
+record whose product spelling is chosen from the legacy job's raw spellings,
 and an order becomes one CRM event of its customer.
 """
 
@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from sharelens.functions.dates import month_start
 
-# The original job's alias map: canonical product -> raw spellings (the
+# The legacy job's alias map: canonical product -> raw spellings (the
 # duplicated "Globberin" is part of it). Snafflelax is the focal product.
-ORIGINAL_PRODUCT_ALIASES = {
+LEGACY_PRODUCT_ALIASES = {
     "Globberin": ["Globbrin", "Globberin", "Globberin"],
     "Snafflelax": ["Snaffleflax", "Snafulopromazide-b (Snaffleflax)"],
     "Vorbulon": ["Vorbulon", "vorbulon."],
     "Beeblizox": ["Beebliz%C3%B6x", "Beeblizox"],
 }
-ORIGINAL_FOCAL_PRODUCT = "Snafflelax"
+LEGACY_FOCAL_PRODUCT = "Snafflelax"
 
 # Raw spellings a line item can carry, chosen by part key modulo 9, in this order.
 ORDER_VIEW_SPELLINGS = [
@@ -29,10 +29,10 @@ ORDER_VIEW_SPELLINGS = [
 ]
 
 
-def original_alias_table(spark: SparkSession) -> DataFrame:
-    """The original alias map as an alias table (alias, product, focal)."""
-    rows = [(alias, product, product == ORIGINAL_FOCAL_PRODUCT)
-            for product, aliases in ORIGINAL_PRODUCT_ALIASES.items() for alias in aliases]
+def legacy_alias_table(spark: SparkSession) -> DataFrame:
+    """The legacy alias map as an alias table (alias, product, focal)."""
+    rows = [(alias, product, product == LEGACY_FOCAL_PRODUCT)
+            for product, aliases in LEGACY_PRODUCT_ALIASES.items() for alias in aliases]
     return spark.createDataFrame(rows, "alias string, product string, focal boolean")
 
 
