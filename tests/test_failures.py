@@ -20,6 +20,7 @@ def _good(month="2021-01-01", name="Vorbulon"):
     return builders.body([builders.record("a1", name, month, 3)])
 
 
+# Deliberately malformed export bodies, made up for the test.
 @pytest.mark.parametrize("bad_body", ['{"a":1}', "", '["x","y"]', '["[1,2]"]', '["not json"]', '[{"a":1}]'])
 def test_malformed_export_fails_naming_the_file(spark, bad_body):
     df = _ingest(spark, [("d1/sales-2021-01-01.json", "2021-02-01 00:00:00", bad_body)])
