@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let Spark remove the checkpoint files of intermediates this session no longer uses.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
