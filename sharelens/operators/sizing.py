@@ -16,6 +16,9 @@ from sharelens.session import checkpoint_dir
 # tables) that may be shipped to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Small sides kept for broadcasts, until release_kept() is called.
+_KEPT: list[DataFrame] = []
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
@@ -28,11 +31,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.limit(max_rows + 1).count() <= max_rows:
         kept.count()
+        _KEPT.append(kept)
         return F.broadcast(kept)
     kept.unpersist()
     return df
 
 
+def release_kept() -> None:
+    """Drop the kept copies of small sides once the plans using them have run.
+
+    Long-running callers (one micro-batch after another) call this at the end
+    of each batch so the copies do not accumulate.
+    """
+    while _KEPT:
+        _KEPT.pop().unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
