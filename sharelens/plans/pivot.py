@@ -16,11 +16,12 @@ MAX_PIVOT_PRODUCTS = 1000
 
 def catalogue_products(product_aliases: DataFrame) -> list[str]:
     """Canonical product names in order of first listing (a bounded dimension table)."""
-    rows = product_aliases.select("product").limit(MAX_PIVOT_PRODUCTS * 64).collect()
-    ordered = list(dict.fromkeys(r["product"] for r in rows))
-    if len(ordered) > MAX_PIVOT_PRODUCTS:
-        raise ValueError(f"too many products to pivot: {len(ordered)}")
-    return ordered
+    first_listed = (product_aliases.select("product", F.monotonically_increasing_id().alias("_pos"))
+                    .groupBy("product").agg(F.min("_pos").alias("_pos")))
+    rows = first_listed.orderBy("_pos").limit(MAX_PIVOT_PRODUCTS + 1).collect()
+    if len(rows) > MAX_PIVOT_PRODUCTS:
+        raise ValueError(f"more than {MAX_PIVOT_PRODUCTS} products to pivot")
+    return [r["product"] for r in rows]
 
 
 def product_month_pivot(cube: DataFrame, products: Sequence[str]) -> DataFrame:
