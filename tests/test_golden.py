@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sharelens.plans import crm as crm_plans
 from sharelens.plans import market
@@ -101,3 +102,13 @@ def test_uniform_weights_match_the_mean(events):
     rows = crm_plans.crm_features(events, 3, [third, third, third]).collect()
     for r in rows:
         assert _close(r["lagged_weighted_sum_events"], r["lagged_sum_events"])
+
+
+def test_results_ignore_input_order_and_partitioning(spark, sales, events):
+    files = builders.golden_sales_files(spark)
+    shuffled = files.orderBy(F.rand(7)).repartition(5)
+    alt_sales = clean_sales(shuffled, builders.alias_table(spark))
+    alt_events = typed_events(builders.golden_crm(spark).orderBy(F.rand(3)).repartition(4))
+    a = feature_table(sales, events)
+    b = feature_table(alt_sales, alt_events)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
