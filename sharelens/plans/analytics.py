@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sharelens.functions.arith import safe_ratio
 from sharelens.functions.dates import month_start, months_between_months, quarter_start
+from sharelens.operators.sizing import bounded_broadcast
 from sharelens.operators.timeseries import fill_months, month_window, trailing_mean
 from sharelens.plans.crm import CRM_FEATURE_STEPS
 from sharelens.plans.market import (
@@ -168,7 +169,10 @@ def account_month_rank(share: DataFrame) -> DataFrame:
     ranks = ranks.select("date", "unit_sales",
                          (F.coalesce("_above", F.lit(0)) + 1).cast("int").alias("unit_rank"),
                          F.col("accounts").cast("bigint").alias("accounts"))
-    joined = share.select("acct_id", "date", "unit_sales").join(ranks, ["date", "unit_sales"])
+    # Most accounts sell 0 in most months, so (month, 0) is a hot key: the
+    # histogram side is broadcast (after a size check) instead of shuffled.
+    joined = (share.select("acct_id", "date", "unit_sales")
+              .join(bounded_broadcast(ranks), ["date", "unit_sales"]))
     pct = F.when(F.col("accounts") > 1, (F.col("unit_rank") - 1) / (F.col("accounts") - 1)).otherwise(0.0)
     return joined.select("acct_id", "date", "unit_sales", "unit_rank", pct.cast("double").alias("percent_rank"),
                          "accounts")
@@ -216,7 +220,7 @@ def cumulative_focal_units(share: DataFrame) -> DataFrame:
 
 def share_trend_slope(share: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per focal account, the least-squares line of market share against the month index."""
-    rows = share.where(F.col("market_share").isNotNull()).join(calendar, "date")
+    rows = share.where(F.col("market_share").isNotNull()).join(month_table(calendar), "date")
     y, x = F.col("market_share"), F.col("month_index").cast("double")
     fit = rows.groupBy("acct_id").agg(
         F.count(F.lit(1)).alias("points"),
@@ -286,7 +290,8 @@ def accounts_without_crm(share: DataFrame, events: DataFrame) -> DataFrame:
     volume = share.groupBy("acct_id").agg(
         F.sum("unit_sales").cast("bigint").alias("total_units"),
         F.count(F.when(F.col("unit_sales") > 0, True)).alias("active_months"))
-    return volume.join(events.select("acct_id"), "acct_id", "left_anti")
+    contacted = events.select("acct_id").distinct()
+    return volume.join(contacted, "acct_id", "left_anti")
 
 
 def crm_accounts_without_sales(events: DataFrame, sales: DataFrame) -> DataFrame:
@@ -294,7 +299,7 @@ def crm_accounts_without_sales(events: DataFrame, sales: DataFrame) -> DataFrame
     per = events.groupBy("acct_id").agg(
         F.count(F.lit(1)).alias("events"), F.min("month").alias("first_month"),
         F.max("month").alias("last_month"))
-    buyers = sales.where(F.col("acct_id").isNotNull()).select("acct_id")
+    buyers = sales.where(F.col("acct_id").isNotNull()).select("acct_id").distinct()
     return per.join(buyers, "acct_id", "left_anti")
 
 
