@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     # Joins on (acct_id, date) may reuse the partitioning by acct_id that the
     # per-account windows already produced, instead of shuffling both sides again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Merge session windows inside each partition before the shuffle, so a hot
+    # account's events in a micro-batch collapse to a few sessions first.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Let Spark remove the checkpoint files of intermediates this session no longer uses.
