@@ -23,14 +23,12 @@ _KEPT: list[DataFrame] = []
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large. A small side is kept (memory, spilling to
-    disk) so the broadcast does not compute it again; a lost copy is simply
-    recomputed.
+    One count both checks the size and fills a kept copy (memory, spilling to
+    disk), so the broadcast does not compute the side again; a lost copy is
+    simply recomputed. A side over the bound is read by the plain join anyway.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.limit(max_rows + 1).count() <= max_rows:
-        kept.count()
+    if kept.count() <= max_rows:
         _KEPT.append(kept)
         return F.broadcast(kept)
     kept.unpersist()
