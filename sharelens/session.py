@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes from runtime statistics (small derived tables become broadcast joins,
@@ -48,22 +49,34 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is read from
-    the session and used as is. Only when it is unset (a local session, as in
-    tests) a fresh local folder is made and set.
+    the session and used as is. Only a local session, where every task runs on
+    this machine, gets a fresh local folder when the setting is missing.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not configured:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError("spark.checkpoint.dir is not set: name a folder that the driver and all "
+                             f"executors of {master} share")
+        configured = tempfile.mkdtemp(prefix="sharelens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = tempfile.mkdtemp(prefix="sharelens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    return configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path below the shared checkpoint folder for a named intermediate table."""
-    return os.path.join(checkpoint_dir(spark), name)
+    """A fresh path below the shared checkpoint folder for one intermediate table."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the checkpoint folder and read it back.
+
+    For compact intermediates that several branches of a job read: the work
+    before this point runs once and survives lost executors, and Spark knows
+    the table's size, prunes its columns and pushes filters into its files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
