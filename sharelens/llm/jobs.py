@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.llm.packing import pack_documents
+from sharelens.llm.simhash import near_duplicates
 from sharelens.llm.token_files import read_token_files, write_token_files
 from sharelens.session import scratch_path
 
@@ -32,3 +33,9 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def piece_report(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SimHash of every document, in hexadecimal, and the component of near duplicates it belongs to."""
+    found = near_duplicates(documents(spark, base_dir))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
