@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharelens.llm.lines import drop_recurring_lines
+from sharelens.llm.mixing import mix_sources
 from sharelens.llm.packing import pack_documents
 from sharelens.llm.simhash import near_duplicates
 from sharelens.llm.token_files import read_token_files, write_token_files
@@ -39,3 +41,14 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """The SimHash of every document, in hexadecimal, and the component of near duplicates it belongs to."""
     found = near_duplicates(documents(spark, base_dir))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def recurring_lines_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the lines whose template recurs across documents."""
+    kept = drop_recurring_lines(documents(spark, base_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents the mixture of sources takes, how often, and in which order of each source."""
+    return mix_sources(documents(spark, base_dir)).select("doc_id", "source", "mix_weight", "mix_pass", "mix_block")
