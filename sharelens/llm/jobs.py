@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sharelens.llm.lines import drop_recurring_lines
 from sharelens.llm.mixing import mix_sources
 from sharelens.llm.packing import pack_documents
+from sharelens.llm.quality import fit, score_documents
 from sharelens.llm.simhash import near_duplicates
 from sharelens.llm.token_files import read_token_files, write_token_files
 from sharelens.session import scratch_path
@@ -52,3 +53,11 @@ def recurring_lines_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents the mixture of sources takes, how often, and in which order of each source."""
     return mix_sources(documents(spark, base_dir)).select("doc_id", "source", "mix_weight", "mix_pass", "mix_block")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the quality of all documents; a third of them is held out from what the labels teach."""
+    docs, held_out = documents(spark, base_dir), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = fit(docs, spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out))
+    scored = score_documents(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
