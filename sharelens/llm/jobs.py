@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from sharelens.llm.lines import drop_recurring_lines
 from sharelens.llm.mixing import mix_sources
 from sharelens.llm.packing import pack_documents
+from sharelens.llm.passages import drop_repeated_passages
 from sharelens.llm.quality import fit, score_documents
 from sharelens.llm.simhash import near_duplicates
+from sharelens.llm.suffixes import drop_repeated_bytes
 from sharelens.llm.token_files import read_token_files, write_token_files
 from sharelens.session import scratch_path
 
@@ -61,3 +63,15 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     network = fit(docs, spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out))
     scored = score_documents(docs, network)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of all documents without word passages that occur more than once."""
+    kept = drop_repeated_passages(documents(spark, base_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of all documents without byte strings that occur more than once."""
+    kept = drop_repeated_bytes(documents(spark, base_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
