@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sharelens.llm.lines import drop_recurring_lines
 from sharelens.llm.mixing import mix_sources
+from sharelens.llm.neighbours import nearest_neighbours, usable_vectors
 from sharelens.llm.packing import pack_documents
 from sharelens.llm.passages import drop_repeated_passages
 from sharelens.llm.quality import fit, score_documents
@@ -75,3 +76,9 @@ def repeated_bytes_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of all documents without byte strings that occur more than once."""
     kept = drop_repeated_bytes(documents(spark, base_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings to every twentieth one."""
+    vectors = usable_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))

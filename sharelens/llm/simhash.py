@@ -201,3 +201,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     named = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS,
+                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each component of near duplicates; of equal rows one stays."""
+    keyed = docs.withColumn("_row", F.xxhash64(doc_id, text))
+    kept = near_duplicates(keyed, words, radius, "_row", text).where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
