@@ -71,7 +71,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, seed: in
     seeds = with_ranges(rows.select("key", "text"), mixed.select("key", "first", "last")).where("ranges IS NOT NULL")
     # Equal rows have equal keys, so one of them extends their seeds.
     matches = stage(seeds.mapInArrow(lambda b: _extensions(length, b), "key long, first int, match long"), "matches")
-    repeated = matches.groupBy("match").agg(F.count("*").alias("n")).where("n > 1").select("match")
+    # Written first, so that the join with it can split a match that very many documents share.
+    repeated = stage(matches.groupBy("match").agg(F.count("*").alias("n")).where("n > 1").select("match"), "repeated")
     extended = matches.join(repeated, "match").select("key", "first", F.col("first").alias("last"))
     names = ["doc_id", "n_words", "n_removed", "text"]
     return (with_ranges(rows, settled.union(extended).distinct())
