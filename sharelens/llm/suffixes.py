@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,18 +178,14 @@ def _matches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             table = pa.Table.from_batches(held)
             anchor, shard = table["anchor"].to_numpy(), table["shard"].to_numpy()
             changes = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(shard) != 0)) + 1
-            ends = table["bytes"].combine_chunks().offsets.to_numpy() if table.num_rows else np.zeros(1)
+            before = np.concatenate([[0], np.cumsum(pc.binary_length(table["bytes"]).to_numpy())])
             begin = 0
-            while len(changes) and ends[-1] - ends[begin] >= CHUNK_BYTES:
-                fit = changes[(changes > begin) & (ends[changes] - ends[begin] <= CHUNK_BYTES)]
-                after = changes[changes > begin]
-                if not len(after):
-                    break
-                stop = int(fit[-1]) if len(fit) else int(after[0])
+            while before[-1] - before[begin] >= CHUNK_BYTES and len(changes := changes[changes > begin]):
+                fitting = changes[before[changes] - before[begin] <= CHUNK_BYTES]
+                stop = int(fitting[-1] if len(fitting) else changes[0])
                 yield searched(table.slice(begin, stop - begin))
                 begin = stop
-            rest = table.slice(begin)
-            held, size = rest.combine_chunks().to_batches(), int(ends[-1] - ends[begin])
+            held, size = table.slice(begin).combine_chunks().to_batches(), int(before[-1] - before[begin])
     if held:
         yield searched(pa.Table.from_batches(held))
 
