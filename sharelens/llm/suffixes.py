@@ -28,7 +28,7 @@ SEED_BYTES = 32
 # Contexts of one anchor that a shard takes.
 SHARD_CONTEXTS = 4096
 # Shards are sorted together up to this size.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 # Stands behind each stretch of text; UTF-8 never holds this byte.
 END = b"\xff"
 
