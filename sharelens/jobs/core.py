@@ -10,7 +10,7 @@ from sharelens.jobs import common
 from sharelens.plans import crm as crm_plans
 from sharelens.plans import market, pivot
 from sharelens.plans.feature_table import feature_table
-from sharelens.sources import csv_io, versioned
+from sharelens.sources import csv_io
 from sharelens.sources.crm import CRM_COLUMNS
 from sharelens.sources.sales import sales_table
 
@@ -18,23 +18,22 @@ from sharelens.sources.sales import sales_table
 def sales_ingest(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """Delivered export files to one typed sales table with canonical product names.
 
-    With ``output_path`` the table is also written there as Parquet, as the new
-    current version of that output (``sources.versioned``).
+    With ``output_path``, a new folder, the table is also written there as Parquet.
     """
     table = sales_table(common.clean_sales(spark, base_dir))
     if output_path:
-        versioned.write_table(table, output_path)
+        table.write.parquet(output_path)
     return table
 
 
 def crm_ingest(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """The CRM log typed: days parsed, months bucketed, events without account dropped.
 
-    With ``output_path`` the typed table is also written there as Parquet (versioned).
+    With ``output_path``, a new folder, the typed table is also written there as Parquet.
     """
     table = common.events(spark, base_dir).select(*CRM_COLUMNS)
     if output_path:
-        versioned.write_table(table, output_path)
+        table.write.parquet(output_path)
     return table
 
 
@@ -99,9 +98,9 @@ def account_feature_table(spark: SparkSession, base_dir: str, share_window: int
                           compat: bool = False) -> DataFrame:
     """The whole job: export files and CRM log to the account-by-month feature table.
 
-    With ``output_dir`` the table is written there as CSV (``feature_table``),
-    superseding earlier output (versioned, nothing deleted); ``write_stages`` also writes the sales, monthly
-    totals, market share and CRM feature tables beside it.
+    With ``output_dir`` the table is written there as CSV, to the new folder
+    ``feature_table``; ``write_stages`` also writes the sales, monthly totals,
+    market share and CRM feature tables beside it.
     """
     sales = common.clean_sales(spark, base_dir)
     events = common.events(spark, base_dir)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from sharelens.functions.arith import safe_ratio
 from sharelens.functions.dates import month_start, months_between_months, quarter_start
-from sharelens.operators.sizing import bounded_broadcast
 from sharelens.operators.timeseries import fill_months, month_window, trailing_mean
 from sharelens.plans.crm import CRM_FEATURE_STEPS
 from sharelens.plans.market import (
     MARKET_SHARE_STEPS, calendar_bounds, month_table, monthly_totals, sales_calendar)
 from sharelens.sources.crm import TYPED_EVENTS_CTE, TYPED_EVENTS_SQL_CTE
 from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
+from sharelens.session import stage
 
 
 def _finite(col: Column) -> Column:
@@ -172,7 +172,7 @@ def account_month_rank(share: DataFrame) -> DataFrame:
     # Most accounts sell 0 in most months, so (month, 0) is a hot key: the
     # histogram side is broadcast (after a size check) instead of shuffled.
     joined = (share.select("acct_id", "date", "unit_sales")
-              .join(bounded_broadcast(ranks), ["date", "unit_sales"]))
+              .join(stage(ranks), ["date", "unit_sales"]))
     pct = F.when(F.col("accounts") > 1, (F.col("unit_rank") - 1) / (F.col("accounts") - 1)).otherwise(0.0)
     return joined.select("acct_id", "date", "unit_sales", "unit_rank", pct.cast("double").alias("percent_rank"),
                          "accounts")

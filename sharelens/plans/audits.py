@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sharelens.functions.dates import month_start, months_between_months
 from sharelens.functions.text import normalise_kind
-from sharelens.operators.sizing import bounded_broadcast
 from sharelens.plans.market import calendar_bounds
 from sharelens.sources.exports import (
-    counted_exports, decoded_records_column, file_listing, latest_deliveries, spread_for_decoding)
+    counted_exports, decode_bodies, file_listing, latest_deliveries, spread_for_decoding, whole_units)
 from sharelens.sources.crm import TYPED_EVENTS_CTE, TYPED_EVENTS_SQL_CTE
 from sharelens.sources.products import canonicalise
 from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
+from sharelens.session import stage
 
 # The sales month a file is named for: ``.../sales-YYYY-MM-01.json``.
 FILE_MONTH_PATTERN = r"sales-(\d{4}-\d{2})-\d{2}\.json$"
@@ -21,7 +21,7 @@ FILE_MONTH_PATTERN = r"sales-(\d{4}-\d{2})-\d{2}\.json$"
 
 def named_month(file_name: Column) -> Column:
     """First day of the month named in an export file name."""
-    return F.to_date(F.concat(F.regexp_extract(file_name, FILE_MONTH_PATTERN, 1), F.lit("-01")), "yyyy-MM-dd")
+    return F.try_to_date(F.concat(F.regexp_extract(file_name, FILE_MONTH_PATTERN, 1), F.lit("-01")), "yyyy-MM-dd")
 
 
 def sales_file_listing(sales_files: DataFrame) -> DataFrame:
@@ -40,19 +40,19 @@ def sales_file_audit(sales_files: DataFrame) -> DataFrame:
     Works on each body's record array in place (no explode, no shuffle beyond
     picking the latest delivery); a malformed body is reported, not fatal.
     """
-    files = spread_for_decoding(latest_deliveries(sales_files).select("file_name", "body"), sales_files)
-    records = decoded_records_column(F.col("body"))
+    files = decode_bodies(spread_for_decoding(latest_deliveries(sales_files).select("file_name", "body"), sales_files))
+    records = F.col("records")
     file_month = named_month(F.col("file_name"))
 
     def rec_month(r):
-        return month_start(F.to_date(r["date"], "yyyy-MM-dd"))
+        return month_start(F.try_to_date(r["date"], "yyyy-MM-dd"))
 
     counts = {
         "records": F.size(records).cast("bigint"),
-        "zero_unit_records": _count_where(records, lambda r: r["unit_sales"] == 0),
+        "zero_unit_records": _count_where(records, lambda r: whole_units(r["unit_sales"]) == 0),
         "null_account_records": _count_where(records, lambda r: r["acct_id"].isNull()),
-        "late_records": _count_where(records, lambda r: F.to_timestamp_ntz(
-            r["created_at"], F.lit("yyyy-MM-dd HH:mm:ss")) >= F.add_months(rec_month(r), 1)),
+        "late_records": _count_where(records, lambda r: F.try_to_timestamp(
+            r["created_at"], F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz") >= F.add_months(rec_month(r), 1)),
         "off_month_records": _count_where(records, lambda r: ~rec_month(r).eqNullSafe(file_month)),
     }
     ok = records.isNotNull()
@@ -72,15 +72,15 @@ def redelivered_file_changes(sales_files: DataFrame) -> DataFrame:
     changed = (counted.groupBy("file_name", F.sha2("body", 256).alias("_digest")).agg(F.lit(1).alias("_one"))
                .groupBy("file_name").agg(F.count(F.lit(1)).alias("_bodies"))
                .where(F.col("_bodies") >= 2).select("file_name"))
-    deliveries = spread_for_decoding(counted.join(bounded_broadcast(changed), "file_name", "left_semi"),
-                                     sales_files)
-    records = decoded_records_column(F.col("body"))
+    deliveries = decode_bodies(spread_for_decoding(counted.join(stage(changed, "changed"), "file_name", "left_semi"),
+                                                   sales_files))
+    records = F.col("records")
     per_delivery = deliveries.select(
         "file_name", "received_at",
         F.when(records.isNotNull(), F.size(records)).cast("bigint").alias("_records"),
         F.when(records.isNotNull(), F.aggregate(
             records, F.lit(0).cast("bigint"),
-            lambda acc, r: acc + F.coalesce(r["unit_sales"], F.lit(0)))).alias("_units"))
+            lambda acc, r: acc + F.coalesce(whole_units(r["unit_sales"]), F.lit(0)))).alias("_units"))
     first = F.struct("received_at", "_records", "_units")
     summary = per_delivery.groupBy("file_name").agg(
         F.min_by(first, "received_at").alias("_first"),

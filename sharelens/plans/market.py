@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from sharelens.functions.arith import compat_ratio, safe_ratio
 from sharelens.functions.dates import month_start
 from sharelens.operators.contracts import require_columns
-from sharelens.operators.sizing import bounded_broadcast, materialize
 from sharelens.sources.sales import CLEAN_SALES_SQL_CTE
+from sharelens.session import stage
 from sharelens.operators.timeseries import (
     fill_months, month_index, trailing_mean)
 
@@ -31,19 +31,19 @@ def sales_cube(sales: DataFrame, materialized: bool = True) -> DataFrame:
     """Units and records per (acct_id, product_name, focal, month); null accounts form a group.
 
     The cube is partially aggregated before its shuffle and, by default,
-    written to the shared checkpoint folder: every later branch (totals,
+    written as Parquet below the checkpoint folder: every later branch (totals,
     calendar, focal grid) reads the compact copy, so the export bodies are
     decoded once per job and lineage is cut at this point.
     """
     cube = (sales.groupBy("acct_id", "product_name", "focal", month_start("date").alias("date"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum("unit_sales").cast("bigint").alias("unit_sales")))
-    return materialize(cube) if materialized else cube
+    return stage(cube) if materialized else cube
 
 
 def month_table(df: DataFrame) -> DataFrame:
-    """Broadcast a per-month table after checking it is small; else leave the join to Spark."""
-    return bounded_broadcast(df)
+    """Write a per-month table first: Spark then knows its size and broadcasts it if it is small."""
+    return stage(df, "months")
 
 
 def product_month_units(cube: DataFrame) -> DataFrame:
@@ -67,13 +67,12 @@ def catalog_size(catalog: DataFrame) -> Column:
 def monthly_totals_compat(cube: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly totals as the legacy job took them from its pivot.
 
-    The total is null for a month in which any catalogue product has no
-    (non-null) units cell.
+    The total is null for a month in which any catalogue product has no record.
     """
     per_product = product_month_units(cube)
     return (per_product.groupBy("date")
             .agg(F.sum("unit_sales").cast("bigint").alias("_sum"),
-                 F.count("unit_sales").alias("_cells"))
+                 F.count_if(F.col("records") > 0).alias("_cells"))
             .select("date", F.when(F.col("_cells") == catalog_size(catalog), F.col("_sum"))
                     .cast("bigint").alias("all_product_unit_sales")))
 

@@ -10,18 +10,12 @@ from pyspark.sql import functions as F
 from sharelens.plans.market import product_month_units
 from sharelens.sources.products import product_column_name
 
-# Most products a pivot may spread into columns.
-MAX_PIVOT_PRODUCTS = 1000
-
 
 def catalogue_products(product_aliases: DataFrame) -> list[str]:
-    """Canonical product names in order of first listing (a bounded dimension table)."""
+    """Canonical product names in order of first listing: the columns of the pivot."""
     first_listed = (product_aliases.select("product", F.monotonically_increasing_id().alias("_pos"))
                     .groupBy("product").agg(F.min("_pos").alias("_pos")))
-    rows = first_listed.orderBy("_pos").limit(MAX_PIVOT_PRODUCTS + 1).collect()
-    if len(rows) > MAX_PIVOT_PRODUCTS:
-        raise ValueError(f"more than {MAX_PIVOT_PRODUCTS} products to pivot")
-    return [r["product"] for r in rows]
+    return [r["product"] for r in first_listed.orderBy("_pos").collect()]
 
 
 def product_month_pivot(cube: DataFrame, products: Sequence[str]) -> DataFrame:

@@ -8,30 +8,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sharelens.sources import versioned
 
+def write_outputs(tables: Mapping[str, DataFrame], out_dir: str) -> None:
+    """Write each table as CSV with a header to the folder of its name below ``out_dir``.
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV with a header as the new current output at ``path``.
-
-    The output is versioned (see ``sources.versioned``): earlier outputs are
-    superseded, not deleted. Returns the folder written.
+    The folders must be new, as for any Spark write: nothing is replaced or
+    deleted, so each run gets an ``out_dir`` of its own.
     """
-    return versioned.write_table(df, path, "csv", header="true")
-
-
-def write_outputs(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write several named tables as CSV folders below ``out_dir``."""
-    return {name: write_csv(df, os.path.join(out_dir, name)) for name, df in tables.items()}
+    for name, df in tables.items():
+        df.write.option("header", True).option("escape", '"').csv(os.path.join(out_dir, name))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header, binding columns by header name, then casting to ``schema``.
 
     An explicit reader schema would bind by position, so every column is read
-    as text, selected by name and cast. A versioned output folder is resolved
-    to its current version.
+    as text, selected by name and cast.
     """
-    path = versioned.current_folder(spark, path) or path
     text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return text.select(*[text[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from sharelens.session import stage
 
-from sharelens.operators.sizing import bounded_broadcast
 
 EXPORT_SUFFIX = ".json"
 
@@ -20,7 +20,7 @@ EXPORT_SUFFIX = ".json"
 # explicitly so bad values surface instead of turning silently into nulls.
 RECORD_FIELDS_DDL = (
     "array<struct<acct_id:string,product_name:string,date:string,"
-    "unit_sales:bigint,created_at:string>>")
+    "unit_sales:string,created_at:string>>")
 RECORD_DATE_FORMAT = "yyyy-MM-dd"
 RECORD_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -35,8 +35,8 @@ def latest_deliveries(sales_files: DataFrame) -> DataFrame:
 
     Copies delivered at the same time are identical rows and count once.
     Re-deliveries and copies are rare, so they are found from the narrow
-    (file_name, received_at) columns alone; that small set is size-checked and
-    broadcast, and every other delivery passes through where it was read, so
+    (file_name, received_at) columns alone; that small set is written first, so
+    that Spark knows its size and broadcasts it, and every other delivery passes through where it was read, so
     export bodies are not shuffled. Only copies of a latest delivery go
     through a shuffle, to keep one of each.
     """
@@ -47,7 +47,7 @@ def latest_deliveries(sales_files: DataFrame) -> DataFrame:
                .where((F.col("received_at") < F.col("_newest")) | (F.col("_copies") > 1))
                .select("file_name", "received_at",
                        (F.col("received_at") == F.col("_newest")).alias("_keep")))
-    special = bounded_broadcast(special)
+    special = stage(special, "deliveries")
     keys = ["file_name", "received_at"]
     single = counted.join(special, keys, "left_anti")
     copies = (counted.join(special.where(F.col("_keep")).drop("_keep"), keys, "left_semi")
@@ -55,56 +55,56 @@ def latest_deliveries(sales_files: DataFrame) -> DataFrame:
     return single.unionByName(copies)
 
 
-def _inner_text(body: Column) -> Column:
-    return F.from_json(body, "array<string>")
+def decode_bodies(files: DataFrame) -> DataFrame:
+    """``files`` with ``records``, the parsed record array, in place of ``body``; null if the body has another shape.
 
+    The shape is a JSON array of exactly one string, whose text is a JSON array
+    of objects (possibly empty), with nothing behind either. The parser stops
+    behind the first value of a text, so each text is parsed as the only element
+    of an array: anything behind it is then a second element or an error. The
+    steps are columns of their own, so that each text is parsed once.
+    """
+    def only(array: Column) -> Column:
+        return F.when(F.size(array) == 1, array[0])
+
+    carried = [c for c in files.columns if c != "body"]
+    return (files
+            .withColumn("_outer", F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<array<string>>"))
+            .withColumn("_inner", F.when(F.col("body").rlike(r'^\s*\[\s*"'), only(only(F.col("_outer")))))
+            .withColumn("_records", F.from_json(F.concat(F.lit("["), "_inner", F.lit("]")), f"array<{RECORD_FIELDS_DDL}>"))
+            .withColumn("records", F.when(F.col("_inner").rlike(r"^\s*\["), only(F.col("_records"))))
+            .select(*carried, F.when(F.forall("records", lambda r: r.isNotNull()), F.col("records")).alias("records")))
 
-def decoded_records_column(body: Column | None = None) -> Column:
-    """The parsed record array of a body, or null if the body has another shape.
 
-    The shape is: a JSON array of exactly one JSON string, whose text is a JSON
-    array of objects (possibly empty).
-    """
-    body = F.col("body") if body is None else body
-    outer = _inner_text(body)
-    inner = outer.getItem(0)
-    records = F.from_json(inner, RECORD_FIELDS_DDL)
-    # from_json wraps a lone object into a one-element array and yields null
-    # for arrays holding non-objects, so besides a non-null parse it is enough
-    # that the outer value is an array of one string and the inner text an array.
-    well_formed = (
-        body.rlike(r"^\s*\[\s*\"")
-        & (F.size(outer) == 1)
-        & inner.rlike(r"^\s*\[")
-        & records.isNotNull())
-    return F.when(F.coalesce(well_formed, F.lit(False)), records)
-
-
-def body_status(body: Column | None = None) -> Column:
-    """'ok' for a well-formed export body, else 'malformed'."""
-    return F.when(decoded_records_column(body).isNotNull(), F.lit("ok")).otherwise(F.lit("malformed"))
+def whole_units(text: Column) -> Column:
+    """Units given as a whole number in any notation (4, 4.0, "4"); null for anything else."""
+    number = text.try_cast("decimal(38,9)")
+    return F.when(number == F.floor(number), number.cast("bigint"))
 
 
 def explode_records(files: DataFrame, strict: bool = True) -> DataFrame:
     """One row per record of each file's body, fields typed, raw names kept.
 
     ``files`` needs ``file_name`` and ``body``; other columns are carried along.
-    With ``strict`` a body of another shape fails the job naming the file;
-    otherwise such files yield no rows. Record fields bind by name, extra fields
-    are ignored, and repeated records are all kept.
+    With ``strict`` a body of another shape, or units that are no whole number,
+    fail the job naming the file; otherwise such files yield no rows and such
+    units are null. Record fields bind by name, extra fields are ignored, and
+    repeated records are all kept.
     """
-    records = decoded_records_column(F.col("body"))
+    records, units = F.col("records"), whole_units(F.col("unit_sales"))
     if strict:
         records = F.when(records.isNotNull(), records).otherwise(
             F.raise_error(F.concat(F.lit("malformed sales export file: "), F.col("file_name"))))
+        units = F.when(units.isNotNull() | F.col("unit_sales").isNull(), units).otherwise(
+            F.raise_error(F.concat(F.lit("units are no whole number: '"), F.col("unit_sales"), F.lit("' in "), F.col("file_name"))))
     carried = [c for c in files.columns if c != "body"]
-    exploded = files.select(*carried, F.inline(records))
+    exploded = decode_bodies(files).select(*carried, F.inline(records))
     return exploded.select(
         *carried,
         F.col("acct_id"),
         F.col("product_name").alias("raw_product_name"),
         F.to_date("date", RECORD_DATE_FORMAT).alias("date"),
-        F.col("unit_sales"),
+        units.alias("unit_sales"),
         F.to_timestamp_ntz(F.col("created_at"), F.lit(RECORD_TIMESTAMP_FORMAT)).alias("created_at"),
     )
 

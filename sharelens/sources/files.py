@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sharelens.operators.contracts import require_columns
+
 CRM_CSV_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("acct_id", T.StringType()),
@@ -54,9 +56,13 @@ def read_export_files(spark: SparkSession, root: str, pattern: str = "*.json",
 
 
 def read_crm_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CRM log exported as CSV with a header; columns bind by name, missing ones are null."""
+    """A CRM log exported as CSV with a header; columns bind by name.
+
+    ``acct_id`` and ``date`` must be there; other missing columns are null.
+    """
     text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     present = set(text.columns)
+    require_columns(text, ["acct_id", "date"], "crm_events", "CSV header")
     return text.select(*[(text[f.name] if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
                          for f in CRM_CSV_SCHEMA.fields])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.functions.text import strip_unicode_space
-from sharelens.operators.sizing import bounded_broadcast
+from sharelens.session import stage
 
 
 def alias_lookup(product_aliases: DataFrame) -> DataFrame:
@@ -16,13 +16,14 @@ def alias_lookup(product_aliases: DataFrame) -> DataFrame:
 
     Every alias maps to its product, and every canonical product name maps to
     itself. Matching is exact: no case folding, no Unicode normalisation.
-    Listed-twice aliases collapse to one entry. ``focal`` is a property of the
+    Listed-twice aliases collapse to one
+    entry; a name that is both an alias and a product counts as the alias. ``focal`` is a property of the
     product.
     """
     focal = product_aliases.groupBy("product").agg(F.max(F.col("focal").cast("boolean")).alias("focal"))
-    names = (product_aliases.select(F.col("alias").alias("name"), "product")
-             .union(product_aliases.select(F.col("product").alias("name"), "product"))
-             .distinct())
+    own = product_aliases.select(F.col("product").alias("name"), "product").join(
+        product_aliases.select(F.col("alias").alias("name")), "name", "left_anti")
+    names = product_aliases.select(F.col("alias").alias("name"), "product").union(own).distinct()
     return names.join(focal, "product").select("name", "product", "focal")
 
 
@@ -33,9 +34,9 @@ def canonicalise(records: DataFrame, product_aliases: DataFrame,
     The raw name is stripped of surrounding Unicode white space and matched
     exactly against the lookup. With ``strict`` an unknown or null name fails
     the job naming the value; otherwise both columns are null for it. The
-    lookup is a bounded dimension table and is broadcast after a size check.
+    lookup is written first, so that Spark knows its size.
     """
-    lookup = bounded_broadcast(alias_lookup(product_aliases))
+    lookup = stage(alias_lookup(product_aliases), "products")
     keyed = records.withColumn("_trimmed", strip_unicode_space(F.col(raw_col)))
     joined = keyed.join(lookup, keyed["_trimmed"] == lookup["name"], "left")
     product, focal = F.col("product"), F.col("focal")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharelens.plans.crm import DEFAULT_EVENT_WEIGHTS, DEFAULT_EVENT_WINDOW, features_from_counts
-from sharelens.operators.sizing import release_kept
 from sharelens.session import checkpoint_dir
 from sharelens.sources.crm import typed_events
 from sharelens.streaming.store import read_store, replace_rows
@@ -50,7 +49,6 @@ def apply_count_updates(spark: SparkSession, updates: DataFrame, store_dir: str,
     merged = merged.checkpoint(eager=True)
     replace_rows(spark, paths["counts"], merged, touched, "acct_id")
     replace_rows(spark, paths["features"], features_from_counts(merged, window, weights), touched, "acct_id")
-    release_kept()
 
 
 def maintained_counts(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharelens.functions.dates import month_start
-from sharelens.operators.sizing import release_kept
 from sharelens.session import checkpoint_dir
 from sharelens.sources.exports import explode_records, latest_deliveries
 from sharelens.sources.products import canonicalise
@@ -52,7 +51,6 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, product_aliases
     checkpoint_dir(spark)
     newer = candidates.checkpoint(eager=True)
     if newer.isEmpty():
-        release_kept()
         return
     records = canonicalise(explode_records(newer.select("file_name", "distributor", "body")), product_aliases)
     records = records.checkpoint(eager=True)
@@ -65,7 +63,6 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, product_aliases
     replace_rows(spark, paths["file_cube"], per_file, replaced, "file_name")
     ledger = newer.select("file_name", "distributor", "received_at", F.lit(batch_id).cast("bigint").alias("batch_id"))
     replace_rows(spark, paths["applied"], ledger, replaced, "file_name")
-    release_kept()
 
 
 def maintained_sales(spark: SparkSession, store_dir: str) -> DataFrame:

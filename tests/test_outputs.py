@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from sharelens.jobs import core
 from sharelens.plans.feature_table import FEATURE_COLUMNS
-from sharelens.sources import versioned
 from sharelens.sources.csv_io import read_csv
 
 
@@ -17,15 +19,14 @@ def test_feature_table_csv_round_trip(spark, sf001):
     cols = FEATURE_COLUMNS
     assert back.select(*cols).exceptAll(table.select(*cols)).isEmpty()
     assert table.select(*cols).exceptAll(back.select(*cols)).isEmpty()
-    first = versioned.current_folder(spark, os.path.join(out, "feature_table"))
-    core.account_feature_table(spark, sf001, output_dir=out)
-    second = versioned.current_folder(spark, os.path.join(out, "feature_table"))
-    assert first != second and os.path.exists(first)
-    assert read_csv(spark, os.path.join(out, "feature_table"), table.schema).count() == table.count()
+    plain = spark.read.option("header", True).csv(os.path.join(out, "feature_table"))
+    assert plain.columns == table.columns and plain.count() == table.count()
+    with pytest.raises(AnalysisException):  # a run never replaces another's output
+        core.account_feature_table(spark, sf001, output_dir=out)
 
 
 def test_sales_table_parquet_round_trip(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="sharelens-test-"), "sales")
     table = core.sales_ingest(spark, sf001, output_path=out)
-    back = versioned.read_table(spark, out)
+    back = spark.read.parquet(out)
     assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
