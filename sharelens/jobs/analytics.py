@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.jobs import common
-from sharelens.plans import analytics, approx, checks, market, models
+from sharelens.plans import analytics, approx, checks, market, models, responses
 from sharelens.plans import crm as crm_plans
 from sharelens.plans.feature_table import feature_table
+from sharelens.sources.crm import typed_events
+from sharelens.sources.sales import clean_sales
 
 
 def _share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,23 +178,25 @@ def approx_heavy_crm_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_column_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Required columns of each stage's input and output, failing on the first missing one."""
-    sales = common.clean_sales(spark, base_dir)
+    t = common.inputs(spark, base_dir)
+    # Only columns matter, so the stages are built over empty tables of the inputs' schemas.
+    files, aliases, log = (spark.createDataFrame([], x.schema) for x in (t.sales_files, t.product_aliases, t.crm_events))
+    sales = clean_sales(files, aliases)
     cube = market.sales_cube(sales)
     stages = {
         ("monthly_totals", "input"): sales, ("market_share", "input"): sales,
         ("monthly_totals", "output"): market.monthly_totals(cube),
         ("market_share", "output"): market.market_share(cube, 3),
-        ("crm_features", "output"): crm_plans.crm_features(common.events(spark, base_dir)),
+        ("crm_features", "output"): crm_plans.crm_features(typed_events(log)),
     }
     return checks.stage_column_contracts(spark, stages)
 
 
 def feature_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of the feature outputs' laws."""
-    sales = common.clean_sales(spark, base_dir)
     events = common.events(spark, base_dir)
-    cube = market.sales_cube(sales)
-    return checks.feature_invariants(sales, events, market.market_share(cube, 3), crm_plans.crm_features(events))
+    cube = common.cube(spark, base_dir)
+    return checks.feature_invariants(cube, events, market.market_share(cube, 3), crm_plans.crm_features(events))
 
 
 def focal_units_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,3 +207,23 @@ def focal_units_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts grouped into segments by share and CRM profiles."""
     return models.account_segments(_share(spark, base_dir), crm_plans.crm_features(common.events(spark, base_dir)))
+
+
+def note_signal_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table with competitor and allergy mentions from the CRM notes."""
+    return responses.note_signal_feature_table(_features(spark, base_dir), common.inputs(spark, base_dir).crm_events)
+
+
+def focal_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many accounts of each first-purchase month still buy in later months."""
+    return responses.focal_cohort_retention(_share(spark, base_dir))
+
+
+def crm_rep_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Focal units per month, credited to the representatives whose contacts preceded them."""
+    return responses.crm_rep_attribution(_share(spark, base_dir), common.events(spark, base_dir))
+
+
+def crm_response_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event weights of this and the two previous months, estimated from the data."""
+    return responses.crm_response_weights(_share(spark, base_dir), crm_plans.crm_features(common.events(spark, base_dir)))

@@ -76,10 +76,9 @@ def stray_crm_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per calendar month, sales and CRM activity without an account."""
-    cube_totals = market.monthly_totals(common.cube(spark, base_dir))
+    cube = common.cube(spark, base_dir)
     all_events = typed_events(common.inputs(spark, base_dir).crm_events, keep_null_accounts=True)
-    return audits.null_account_activity(common.clean_sales(spark, base_dir), all_events,
-                                        market.sales_calendar(cube_totals))
+    return audits.null_account_activity(cube, all_events, market.sales_calendar(market.monthly_totals(cube)))
 
 
 def crm_event_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from sharelens.plans import crm as crm_plans
 from sharelens.plans import market, pivot
 from sharelens.plans.feature_table import feature_table
 from sharelens.sources import csv_io
-from sharelens.sources.crm import CRM_COLUMNS
-from sharelens.sources.sales import sales_table
+from sharelens.sources.crm import CRM_COLUMNS, typed_events
+from sharelens.sources.files import read_crm_csv, read_export_files
+from sharelens.sources.sales import clean_sales, sales_table
 
 
 def sales_ingest(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
@@ -102,9 +103,18 @@ def account_feature_table(spark: SparkSession, base_dir: str, share_window: int
     ``feature_table``; ``write_stages`` also writes the sales, monthly totals,
     market share and CRM feature tables beside it.
     """
-    sales = common.clean_sales(spark, base_dir)
-    events = common.events(spark, base_dir)
-    catalog = common.catalog(spark, base_dir) if compat else None
+    t = common.inputs(spark, base_dir)
+    return features_from(t.sales_files, t.product_aliases, t.crm_events, share_window, event_window, event_weights,
+                         output_dir, write_stages, compat)
+
+
+def features_from(sales_files: DataFrame, product_aliases: DataFrame, crm_events: DataFrame, share_window: int = 3,
+                  event_window: int = 3, event_weights: Sequence[float] = crm_plans.DEFAULT_EVENT_WEIGHTS,
+                  output_dir: str | None = None, write_stages: bool = False, compat: bool = False) -> DataFrame:
+    """The whole job over the input tables, wherever they were read from."""
+    sales = clean_sales(sales_files, product_aliases)
+    events = typed_events(crm_events)
+    catalog = product_aliases.select("product").distinct() if compat else None
     cube = market.sales_cube(sales)
     table = feature_table(sales, events, share_window, event_window, event_weights,
                           compat=compat, catalog=catalog, cube=cube)
@@ -123,6 +133,18 @@ def account_feature_table(spark: SparkSession, base_dir: str, share_window: int
     return table
 
 
+def landing_folder_feature_table(spark: SparkSession, export_folder: str, crm_csv: str, product_aliases: DataFrame,
+                                 output_dir: str, **options) -> DataFrame:
+    """The whole job on files as delivered: a folder of exports and a CRM log in CSV.
+
+    The table is written as CSV below ``output_dir``, a new folder, and returned as
+    read back from there. ``options`` are those of ``features_from``.
+    """
+    table = features_from(read_export_files(spark, export_folder), product_aliases, read_crm_csv(spark, crm_csv),
+                          output_dir=output_dir, **options)
+    return csv_io.read_csv(spark, f"{output_dir}/feature_table", table.schema)
+
+
 def account_feature_table_compat(spark: SparkSession, base_dir: str,
                                  output_dir: str | None = None) -> DataFrame:
     """The feature table with the legacy share arithmetic kept."""

@@ -376,16 +376,21 @@ def crm_share_regression(features: DataFrame) -> DataFrame:
 def exponential_activity_score(filled: DataFrame, alpha: float = 0.5) -> DataFrame:
     """score = alpha * events + (1 - alpha) * previous score, from the first month's count.
 
-    The recurrence is folded over each account's history (bounded by its span
-    of months) inside the JVM.
+    The recurrence is folded once over each account's history, which is bounded
+    by its span of months.
     """
     if not 0 < alpha <= 1:
         raise ValueError(f"alpha must be in (0, 1], got {alpha}")
-    history = F.collect_list(F.col("sum_events").cast("double")).over(
-        month_window(["acct_id"]).rowsBetween(Window.unboundedPreceding, 0))
-    score = F.aggregate(history, F.lit(None).cast("double"),
-                        lambda acc, x: F.when(acc.isNull(), x).otherwise(F.lit(alpha) * x + F.lit(1 - alpha) * acc))
-    return filled.select("acct_id", "date", "sum_events", score.alias("score"))
+    months = filled.groupBy("acct_id").agg(F.array_sort(F.collect_list(F.struct("date", "sum_events"))).alias("months"))
+
+    def scored(done: Column, month: Column) -> Column:
+        events, before = month["sum_events"].cast("double"), F.get(done, F.size(done) - 1)["score"]
+        score = F.coalesce(F.lit(alpha) * events + F.lit(1 - alpha) * before, events)
+        return F.concat(done, F.array(F.struct(month["date"].alias("date"), month["sum_events"].alias("sum_events"),
+                                               score.alias("score"))))
+
+    none = F.array().cast("array<struct<date:date,sum_events:bigint,score:double>>")
+    return months.select("acct_id", F.inline(F.aggregate("months", none, scored)))
 
 
 # Reference SQL (DuckDB dialect) for the analyses above. ``_S`` defines the

@@ -189,11 +189,10 @@ def stray_crm_dates(events: DataFrame, totals: DataFrame) -> DataFrame:
                                         distance.cast("int").alias("months_outside"))
 
 
-def null_account_activity(sales: DataFrame, null_account_events: DataFrame, calendar: DataFrame) -> DataFrame:
+def null_account_activity(cube: DataFrame, null_account_events: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per calendar month: sales records and units and CRM events that carry no account."""
-    ownerless_sales = (sales.where(F.col("acct_id").isNull())
-                       .groupBy(month_start("date").alias("date"))
-                       .agg(F.count(F.lit(1)).alias("sales_records"),
+    ownerless_sales = (cube.where(F.col("acct_id").isNull()).groupBy("date")
+                       .agg(F.sum("records").alias("sales_records"),
                             F.sum("unit_sales").cast("bigint").alias("sales_units")))
     ownerless_events = (null_account_events.where(F.col("acct_id").isNull())
                         .groupBy(F.col("month").alias("date"))

@@ -36,11 +36,14 @@ def stage_column_contracts(spark: SparkSession, stages: dict[tuple[str, str], Da
     return spark.createDataFrame(rows, "stage string, side string, column_name string, present boolean")
 
 
-def feature_invariants(sales: DataFrame, events: DataFrame, share: DataFrame, crm: DataFrame) -> DataFrame:
-    """Violation counts of laws the feature outputs must keep (all 0 when correct)."""
+def feature_invariants(cube: DataFrame, events: DataFrame, share: DataFrame, crm: DataFrame) -> DataFrame:
+    """Violation counts of laws the feature outputs must keep (all 0 when correct).
+
+    ``cube`` is the sales cube: the calendar and the focal units to keep come from it.
+    """
     share_keys = (share.groupBy("acct_id", "date").count().where(F.col("count") > 1)
                   .agg(F.count(F.lit(1)).alias("v")).select(F.lit("share_keys_unique").alias("check_name"), "v"))
-    months = share.select(F.count_distinct("date")).scalar()
+    months = market.sales_calendar(market.monthly_totals(cube)).select(F.count("*")).scalar()
     share_complete = (share.groupBy("acct_id").agg(F.count_distinct("date").alias("m"))
                       .where(F.col("m") < months).agg(F.count(F.lit(1)).alias("v"))
                       .select(F.lit("share_series_complete").alias("check_name"), "v"))
@@ -52,8 +55,7 @@ def feature_invariants(sales: DataFrame, events: DataFrame, share: DataFrame, cr
             .join(events.groupBy("acct_id").agg(F.count(F.lit(1)).alias("b")), "acct_id", "full_outer")
             .where(~F.coalesce(F.col("a"), F.lit(0)).eqNullSafe(F.coalesce(F.col("b"), F.lit(0))))
             .agg(F.count(F.lit(1)).alias("v")).select(F.lit("crm_sums_kept").alias("check_name"), "v"))
-    focal = (sales.where(F.col("focal") & F.col("acct_id").isNotNull())
-             .groupBy(F.trunc("date", "month").alias("date"))
+    focal = (cube.where(F.col("focal") & F.col("acct_id").isNotNull()).groupBy("date")
              .agg(F.coalesce(F.sum("unit_sales"), F.lit(0)).alias("b")))
     units = (share.groupBy("date").agg(F.sum("unit_sales").alias("a"))
              .join(focal, "date", "full_outer")

@@ -10,6 +10,8 @@ instead of silently dropping it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +33,8 @@ def read_export_files(spark: SparkSession, root: str, pattern: str = "*.json",
                       recursive: bool = True) -> DataFrame:
     """Export files below ``root`` as (file_name, distributor, received_at, body) rows.
 
-    ``file_name`` is ``<folder>/<file>`` (the folder names the distributor) and
-    ``received_at`` is the file's modification time.
+    ``file_name`` is the path below ``root``, ``distributor`` the folder that
+    holds the file and ``received_at`` its modification time.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", str(recursive).lower()).load(root))
@@ -45,12 +47,10 @@ def read_export_files(spark: SparkSession, root: str, pattern: str = "*.json",
         "path", F.current_timestamp().alias("modificationTime"), F.lit(0).cast("long").alias("length"),
         F.lit(b"").cast("binary").alias("content"))
     files = files.select("path", "modificationTime", "length", "content").unionByName(skipped)
-    parts = F.split(F.col("path"), "/")
-    folder = F.element_at(parts, -2)
-    name = F.element_at(parts, -1)
+    above = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/", root).rstrip("/")
     return files.select(
-        F.concat_ws("/", folder, name).alias("file_name"),
-        folder.alias("distributor"),
+        F.regexp_replace("path", f"^.*?\\Q{above}\\E/+", "").alias("file_name"),
+        F.element_at(F.split("path", "/"), -2).alias("distributor"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.decode(F.col("content"), "UTF-8").alias("body"))
 
