@@ -91,14 +91,19 @@ def explode_records(files: DataFrame, strict: bool = True) -> DataFrame:
     units are null. Record fields bind by name, extra fields are ignored, and
     repeated records are all kept.
     """
+    return typed_records(decode_bodies(files), strict)
+
+
+def typed_records(decoded: DataFrame, strict: bool = True) -> DataFrame:
+    """``explode_records`` for bodies already decoded to ``records``."""
     records, units = F.col("records"), whole_units(F.col("unit_sales"))
     if strict:
         records = F.when(records.isNotNull(), records).otherwise(
             F.raise_error(F.concat(F.lit("malformed sales export file: "), F.col("file_name"))))
         units = F.when(units.isNotNull() | F.col("unit_sales").isNull(), units).otherwise(
             F.raise_error(F.concat(F.lit("units are no whole number: '"), F.col("unit_sales"), F.lit("' in "), F.col("file_name"))))
-    carried = [c for c in files.columns if c != "body"]
-    exploded = decode_bodies(files).select(*carried, F.inline(records))
+    carried = [c for c in decoded.columns if c != "records"]
+    exploded = decoded.select(*carried, F.inline(records))
     return exploded.select(
         *carried,
         F.col("acct_id"),

@@ -1,7 +1,7 @@
-"""Incremental and streaming upkeep of the sales and CRM tables.
+"""Upkeep of the sales and CRM tables as files land.
 
-Maintained tables are Parquet folders partitioned by a hash bucket of their
-key. A micro-batch rewrites only the buckets it touches (dynamic partition
-overwrite), and every step is idempotent, so a batch re-run after a failure
-neither loses nor doubles rows.
+Each stream decodes what lands once and appends it to a Parquet table with
+Spark's own file sink, which commits every micro-batch exactly once, also when a
+run stops inside a batch and restarts. What a later delivery replaces is settled
+on reading, so a micro-batch reads and writes only its own rows.
 """

@@ -1,80 +1,33 @@
 """Keep CRM monthly counts and CRM features current from the activity log as a stream.
 
-The stream counts events per account and month in Spark's state store
-(exactly once across restarts through the checkpoint). Each micro-batch
-brings the new totals of the months it changed; they replace the stored
-counts, and the features of every touched account are recomputed from its
-whole stored series, so a late event, even months old or before the
-account's first month, updates every trailing value that depends on it.
+The stream appends the account and month of each event. Counts and features are
+taken from that narrow table, so an event logged late, even months late or before
+the account's first month, updates its month and every trailing value behind it.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharelens.plans.crm import DEFAULT_EVENT_WEIGHTS, DEFAULT_EVENT_WINDOW, features_from_counts
-from sharelens.session import checkpoint_dir
+from sharelens.plans.crm import crm_monthly_counts
 from sharelens.sources.crm import typed_events
-from sharelens.streaming.store import read_store, replace_rows
+from sharelens.streaming.landing import append_to, landed
 
 CRM_EVENTS_SCHEMA = ("event_id bigint, acct_id string, date string, event_type string, rep_id string, "
                      "logged_at timestamp_ntz, notes string")
 
 
-def _paths(store_dir: str) -> dict[str, str]:
-    return {name: os.path.join(store_dir, name) for name in ("counts", "features")}
-
-
-def apply_count_updates(spark: SparkSession, updates: DataFrame, store_dir: str,
-                        window: int = DEFAULT_EVENT_WINDOW,
-                        weights: Sequence[float] = DEFAULT_EVENT_WEIGHTS) -> None:
-    """Merge new (acct_id, date, sum_events) totals and refresh the touched accounts' features."""
-    paths = _paths(store_dir)
-    checkpoint_dir(spark)
-    updates = updates.select("acct_id", "date", F.col("sum_events").cast("bigint")).checkpoint(eager=True)
-    if updates.isEmpty():
-        return
-    touched = updates.select("acct_id").distinct()
-    stored = read_store(spark, paths["counts"])
-    merged = updates
-    if stored is not None:
-        previous = (stored.join(touched, "acct_id", "left_semi")
-                    .join(updates.select("acct_id", "date"), ["acct_id", "date"], "left_anti"))
-        merged = previous.unionByName(updates)
-    merged = merged.checkpoint(eager=True)
-    replace_rows(spark, paths["counts"], merged, touched, "acct_id")
-    replace_rows(spark, paths["features"], features_from_counts(merged, window, weights), touched, "acct_id")
-
-
-def maintained_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    table = read_store(spark, _paths(store_dir)["counts"])
-    if table is None:
-        raise FileNotFoundError(f"no maintained CRM counts below {store_dir}")
-    return table.select("acct_id", "date", "sum_events")
-
+def start_crm_stream(spark: SparkSession, source_dir: str, events_dir: str, checkpoint_location: str,
+                     files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append account and month of the CRM events landing as Parquet in ``source_dir`` to ``events_dir``.
 
-def maintained_features(spark: SparkSession, store_dir: str) -> DataFrame:
-    table = read_store(spark, _paths(store_dir)["features"])
-    if table is None:
-        raise FileNotFoundError(f"no maintained CRM features below {store_dir}")
-    return table.select("acct_id", "date", "sum_events", "lagged_sum_events", "lagged_weighted_sum_events")
+    An event day that can't be read stops the stream, naming it.
+    """
+    events = typed_events(landed(spark, source_dir, CRM_EVENTS_SCHEMA, files_per_trigger))
+    return append_to(events.select("acct_id", "month"), events_dir, checkpoint_location, available_now)
 
 
-def start_crm_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_location: str,
-                     window: int = DEFAULT_EVENT_WINDOW, weights: Sequence[float] = DEFAULT_EVENT_WEIGHTS,
-                     files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Count CRM events landing as Parquet files in ``source_dir`` and keep the store current."""
-    stream = (spark.readStream.schema(CRM_EVENTS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
-    counts = (typed_events(stream).groupBy("acct_id", F.col("month").alias("date"))
-              .agg(F.count(F.lit(1)).alias("sum_events")))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, _id: apply_count_updates(spark, batch, store_dir, window, weights))
-              .option("checkpointLocation", checkpoint_location))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def write_monthly_counts(spark: SparkSession, events_dir: str, counts_dir: str) -> None:
+    """Write the events per account and month so far to the new folder ``counts_dir``."""
+    crm_monthly_counts(spark.read.parquet(events_dir)).write.parquet(counts_dir)

@@ -1,12 +1,8 @@
-"""Refresh a stored feature table from newly arrived export files and CRM events.
+"""Bring the feature table up to date with newly arrived export files and CRM events.
 
-The sales and CRM stores are brought up to date incrementally (see
-``streaming.sales`` and ``streaming.crm``); the share side is recomputed from
-the maintained sales cube (compact per-file aggregates, not the records), the
-CRM side is read from the maintained features, and the result is merged into
-the stored table by (acct_id, date): only accounts with a changed, new or
-vanished row have their bucket rewritten. Rerunning without new input changes
-nothing.
+Only new files are decoded; everything before them comes from the tables that
+the streams keep. The refreshed table goes to a new folder, so readers of the
+earlier one are not disturbed, and rows no longer produced are gone from it.
 """
 
 from __future__ import annotations
@@ -15,55 +11,28 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sharelens.plans import market
-from sharelens.plans.crm import DEFAULT_EVENT_WEIGHTS, DEFAULT_EVENT_WINDOW
-from sharelens.plans.feature_table import FEATURE_COLUMNS, join_features
-from sharelens.session import checkpoint_dir
-from sharelens.streaming import crm as crm_stream
-from sharelens.streaming import sales as sales_stream
-from sharelens.streaming.store import read_store, replace_rows
+from sharelens.plans.crm import DEFAULT_EVENT_WEIGHTS, DEFAULT_EVENT_WINDOW, crm_features
+from sharelens.plans.feature_table import join_features
+from sharelens.streaming.crm import start_crm_stream
+from sharelens.streaming.sales import maintained_sales, start_delivery_stream
 
 
-def changed_accounts(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Accounts with a row that differs, is new or is gone between two feature tables."""
-    if stored is None:
-        return fresh.select("acct_id").distinct()
-    values = [c for c in FEATURE_COLUMNS if c not in ("acct_id", "date")]
-    old = stored.select("acct_id", "date", F.struct(*values).alias("_old"))
-    new = fresh.select("acct_id", "date", F.struct(*values).alias("_new"))
-    both = old.join(new, ["acct_id", "date"], "full_outer")
-    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("acct_id").distinct()
-
-
-def merge_feature_table(spark: SparkSession, path: str, fresh: DataFrame) -> None:
-    """Make the table at ``path`` equal ``fresh``, rewriting only changed accounts' buckets."""
-    checkpoint_dir(spark)
-    fresh = fresh.select(*FEATURE_COLUMNS).checkpoint(eager=True)
-    touched = changed_accounts(read_store(spark, path), fresh).checkpoint(eager=True)
-    if touched.isEmpty():
-        return
-    replace_rows(spark, path, fresh.join(touched, "acct_id", "left_semi"), touched, "acct_id")
-
-
-def refresh_feature_table(spark: SparkSession, sales_source: str, crm_source: str,
-                          product_aliases: DataFrame, store_dir: str, share_window: int = 3,
+def refresh_feature_table(spark: SparkSession, sales_source: str, crm_source: str, product_aliases: DataFrame,
+                          store_dir: str, table_dir: str, share_window: int = 3,
                           event_window: int = DEFAULT_EVENT_WINDOW,
-                          event_weights: Sequence[float] = DEFAULT_EVENT_WEIGHTS) -> DataFrame:
-    """Apply all new files in the two landing folders, then merge the feature table.
+                          event_weights: Sequence[float] = DEFAULT_EVENT_WEIGHTS) -> None:
+    """Take in what is new in the two landing folders and write the feature table to the new folder ``table_dir``.
 
-    Returns the stored feature table after the refresh.
+    ``store_dir`` keeps the decoded inputs and the progress between refreshes.
+    A refresh without new input writes the same rows again.
     """
-    checkpoints = os.path.join(store_dir, "_checkpoints")
-    sales_store = os.path.join(store_dir, "sales_store")
-    crm_store = os.path.join(store_dir, "crm_store")
-    sales_stream.start_delivery_stream(spark, sales_source, product_aliases, sales_store,
-                                       os.path.join(checkpoints, "sales")).awaitTermination()
-    crm_stream.start_crm_stream(spark, crm_source, crm_store, os.path.join(checkpoints, "crm"),
-                                event_window, event_weights).awaitTermination()
-    share = market.market_share(sales_stream.maintained_cube(spark, sales_store), share_window)
-    fresh = join_features(share, crm_stream.maintained_features(spark, crm_store))
-    table_path = os.path.join(store_dir, "feature_table")
-    merge_feature_table(spark, table_path, fresh)
-    return read_store(spark, table_path).select(*FEATURE_COLUMNS)
+    deliveries, events, progress = (os.path.join(store_dir, name) for name in ("deliveries", "events", "progress"))
+    streams = [start_delivery_stream(spark, sales_source, deliveries, os.path.join(progress, "sales")),
+               start_crm_stream(spark, crm_source, events, os.path.join(progress, "crm"))]
+    for stream in streams:
+        stream.awaitTermination()
+    cube = market.sales_cube(maintained_sales(spark, deliveries, product_aliases))
+    crm = crm_features(spark.read.parquet(events), event_window, event_weights)
+    join_features(market.market_share(cube, share_window), crm).write.parquet(table_dir)

@@ -1,115 +1,50 @@
-"""Keep the clean sales table and the monthly totals current as files arrive.
+"""Keep the clean sales table and the monthly totals current as export files arrive.
 
-Deliveries are applied in batches (of any size, from a file stream or by
-hand). A later delivery of a file name replaces all records of the earlier
-one; an identical or older re-delivery changes nothing. Three tables are kept
-below one store folder, all bucketed by file name:
-
-* ``applied``     -- the delivery of each file that is in effect,
-* ``sales``       -- the clean sales records of those deliveries,
-* ``file_cube``   -- units and records per file, account, product and month;
-  monthly totals and the sales cube of the feature job are summed from it
-  without rereading the records.
-
-The ledger is written last, so a batch that fails midway is simply applied
-again; replacing a file's rows by the same delivery is idempotent.
+The stream appends one row per delivery, with its records decoded. Readers take
+the latest delivery of each file name, so a re-delivery replaces all records of
+the earlier one and an identical one changes nothing, whatever the batches were.
+Malformed files and unknown product names fail the reader, not the stream, and
+only while no later delivery has corrected them; new aliases apply at once.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharelens.functions.dates import month_start
-from sharelens.session import checkpoint_dir
-from sharelens.sources.exports import explode_records, latest_deliveries
+from sharelens.plans import market
+from sharelens.session import stage
+from sharelens.sources.exports import counted_exports, decode_bodies, typed_records
 from sharelens.sources.products import canonicalise
-from sharelens.sources.sales import SALES_COLUMNS
-from sharelens.streaming.store import read_store, replace_rows
+from sharelens.streaming.landing import append_to, landed
 
 SALES_FILES_SCHEMA = "file_name string, distributor string, received_at timestamp_ntz, body string"
 
 
-def _paths(store_dir: str) -> dict[str, str]:
-    return {name: os.path.join(store_dir, name) for name in ("applied", "sales", "file_cube")}
-
-
-def apply_deliveries(spark: SparkSession, deliveries: DataFrame, product_aliases: DataFrame,
-                     store_dir: str, batch_id: int = 0) -> None:
-    """Apply a batch of ``sales_files`` rows to the maintained tables."""
-    paths = _paths(store_dir)
-    candidates = latest_deliveries(deliveries).select("file_name", "distributor", "received_at", "body")
-    applied = read_store(spark, paths["applied"])
-    if applied is not None:
-        previous = applied.select("file_name", F.col("received_at").alias("_previous"))
-        candidates = (candidates.join(previous, "file_name", "left")
-                      .where(F.col("_previous").isNull() | (F.col("received_at") > F.col("_previous")))
-                      .drop("_previous"))
-    checkpoint_dir(spark)
-    newer = candidates.checkpoint(eager=True)
-    if newer.isEmpty():
-        return
-    records = canonicalise(explode_records(newer.select("file_name", "distributor", "body")), product_aliases)
-    records = records.checkpoint(eager=True)
-    replaced = newer.select("file_name")
-    replace_rows(spark, paths["sales"], records.select(*SALES_COLUMNS, "distributor", "focal"),
-                 replaced, "file_name")
-    per_file = (records.groupBy("file_name", "acct_id", "product_name", "focal", month_start("date").alias("date"))
-                .agg(F.count(F.lit(1)).alias("records"),
-                     F.sum("unit_sales").cast("bigint").alias("unit_sales")))
-    replace_rows(spark, paths["file_cube"], per_file, replaced, "file_name")
-    ledger = newer.select("file_name", "distributor", "received_at", F.lit(batch_id).cast("bigint").alias("batch_id"))
-    replace_rows(spark, paths["applied"], ledger, replaced, "file_name")
-
-
-def maintained_sales(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The maintained clean sales table."""
-    table = read_store(spark, _paths(store_dir)["sales"])
-    if table is None:
-        raise FileNotFoundError(f"no maintained sales table below {store_dir}")
-    return table.select(*SALES_COLUMNS)
-
-
-def maintained_cube(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The sales cube (acct_id, product_name, focal, date, records, unit_sales) of the store."""
-    table = read_store(spark, _paths(store_dir)["file_cube"])
-    if table is None:
-        raise FileNotFoundError(f"no maintained sales cube below {store_dir}")
-    return (table.groupBy("acct_id", "product_name", "focal", "date")
-            .agg(F.sum("records").cast("bigint").alias("records"),
-                 F.sum("unit_sales").cast("bigint").alias("unit_sales")))
-
-
-def maintained_monthly_totals(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Monthly market totals summed from the per-file contributions."""
-    table = read_store(spark, _paths(store_dir)["file_cube"])
-    if table is None:
-        raise FileNotFoundError(f"no maintained totals below {store_dir}")
-    return (table.groupBy("date").agg(F.sum("unit_sales").cast("bigint").alias("all_product_unit_sales"))
-            .where(F.col("date").isNotNull()))
-
-
-def applied_deliveries(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """Ledger of the deliveries in effect (file, received_at, batch that applied it)."""
-    return read_store(spark, _paths(store_dir)["applied"])
+def start_delivery_stream(spark: SparkSession, source_dir: str, deliveries_dir: str, checkpoint_location: str,
+                          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Decode the ``sales_files`` rows landing as Parquet in ``source_dir`` and append them to ``deliveries_dir``."""
+    files = counted_exports(landed(spark, source_dir, SALES_FILES_SCHEMA, files_per_trigger))
+    decoded = decode_bodies(files).withColumn("delivery", F.expr("uuid()"))
+    return append_to(decoded, deliveries_dir, checkpoint_location, available_now)
 
 
-def start_delivery_stream(spark: SparkSession, source_dir: str, product_aliases: DataFrame,
-                          store_dir: str, checkpoint_location: str, files_per_trigger: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
-    """Stream ``sales_files`` rows landing as Parquet files in ``source_dir`` into the store.
+def maintained_sales(spark: SparkSession, deliveries_dir: str, product_aliases: DataFrame) -> DataFrame:
+    """The clean sales records of the latest delivery of every file.
 
-    Progress is kept in ``checkpoint_location``; a restarted stream continues
-    after the last completed batch.
+    The latest deliveries are found from narrow columns and written first, so
+    that Spark knows their size; the records themselves aren't shuffled if it is small.
     """
-    stream = (spark.readStream.schema(SALES_FILES_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
-    writer = (stream.writeStream
-              .foreachBatch(lambda batch, batch_id: apply_deliveries(spark, batch, product_aliases,
-                                                                     store_dir, batch_id))
-              .option("checkpointLocation", checkpoint_location))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    deliveries = spark.read.parquet(deliveries_dir)
+    latest = stage(deliveries.groupBy("file_name")
+                   .agg(F.max_by("delivery", F.struct("received_at", "delivery")).alias("delivery"))
+                   .select("delivery"), "latest-deliveries")
+    records = typed_records(deliveries.join(latest, "delivery", "left_semi").select("file_name", "distributor", "records"))
+    return canonicalise(records, product_aliases)
+
+
+def write_monthly_totals(spark: SparkSession, deliveries_dir: str, product_aliases: DataFrame, totals_dir: str) -> None:
+    """Write the monthly market totals of all deliveries so far to the new folder ``totals_dir``."""
+    cube = market.sales_cube(maintained_sales(spark, deliveries_dir, product_aliases), materialized=False)
+    market.monthly_totals(cube).write.parquet(totals_dir)

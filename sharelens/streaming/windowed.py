@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sharelens.sources.crm import typed_events
 from sharelens.streaming.crm import CRM_EVENTS_SCHEMA
+from sharelens.streaming.landing import append_to, landed
 
 DEFAULT_ALLOWANCE_DAYS = 10
 
@@ -39,13 +40,8 @@ def monthly_closing_counts(raw_events: DataFrame, allowance_days: int = DEFAULT_
 
 
 def start_windowed_counts(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_location: str,
-                          allowance_days: int = DEFAULT_ALLOWANCE_DAYS, files_per_trigger: int = 1,
+                          allowance_days: int = DEFAULT_ALLOWANCE_DAYS, files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Append closed monthly counts from CRM files landing in ``source_dir`` to a Parquet table."""
-    stream = (spark.readStream.schema(CRM_EVENTS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
-    writer = (monthly_closing_counts(stream, allowance_days).writeStream.outputMode("append")
-              .format("parquet").option("path", output_dir)
-              .option("checkpointLocation", checkpoint_location))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    events = landed(spark, source_dir, CRM_EVENTS_SCHEMA, files_per_trigger)
+    return append_to(monthly_closing_counts(events, allowance_days), output_dir, checkpoint_location, available_now)
