@@ -7,8 +7,9 @@ search: pieces move, or are exchanged one for one or two for one, between
 underfull bins whenever that raises the sum of squared fills, until the emptiest
 bins have lost all their pieces.
 
-Each task packs the pieces it encodes, in windows of bounded size, so nothing is
-shuffled and no group can grow hot. A window wastes less than one sequence.
+Documents are first dealt to tasks by a hash, as their lengths may be clustered in
+the input, by source for example. Each task then packs the pieces it encodes, in
+windows of bounded size, and each window holds a fair mixture of all lengths.
 """
 
 from __future__ import annotations
@@ -193,4 +194,5 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     """
     vocabulary = vocabulary or vocabulary_path()
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = rows.repartition(F.xxhash64("doc_id", "text"))
     return rows.mapInArrow(lambda batches: _packed(vocabulary, capacity, batches), PIECE_SCHEMA)

@@ -65,6 +65,14 @@ def test_packing_keeps_all_ids_without_gaps(odd):
         assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_packing_joins_lengths_that_are_clustered_in_the_input(spark):
+    long, short = (next(t for n in range(1, 99) if len(_ids(t := "word " * n)) >= least) for least in (60, 38))
+    rows = [(i, long if i < 1000 else short) for i in range(2000)]
+    capacity = len(_ids(long)) + len(_ids(short))
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), SCHEMA)
+    assert pack_documents(docs, capacity=capacity).select("sequence_id").distinct().count() <= 1100
+
+
 def test_local_search_empties_bins():
     rng = random.Random(1)
     lengths = [rng.randint(260, 420) for _ in range(1000)]
