@@ -159,6 +159,23 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(found[i]["text"] == text and found[i]["n_dropped"] == 0 for i, text in rows[20:])
 
 
+def test_short_pages_and_copies_lose_their_notices_and_nothing_else(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghijklm", k=6)) for _ in range(n))
+    notice = "\n".join(f"{words(12)} all rights are reserved" for _ in range(3))
+    pages = [(i, words(8)) for i in range(30)]
+    article = [words(20) for _ in range(12)]
+    copies = []
+    for i in range(100, 160):  # each copy has two words of its own
+        lines = [line.split() for line in article]
+        for _ in range(2):
+            rng.choice(lines)[rng.randrange(20)] = words(1)
+        copies.append((i, "\n".join(map(" ".join, lines))))
+    rows = [(i, f"{text}\n{notice}") for i, text in pages + copies]
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(pages + copies)
+
+
 def test_mixture_keeps_every_document_and_meets_its_weights(spark):
     rows = [(i, "w " * 10, "large", 1) for i in range(900)] + [(i, "w " * 10, None, 2) for i in range(900, 1000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, mix_pass int")
