@@ -178,11 +178,20 @@ def test_short_pages_and_copies_lose_their_notices_and_nothing_else(spark):
 
 def test_lines_that_only_open_alike_stay(spark):
     word = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i * 7919:06d}")
-    rows = [(i, f"{word(i)} {word(i + 50)} {word(i + 100)}\nI do not {word(i)}\nWe did not {word(i)} {word(i + 9)}") for i in range(40)]
+    own = lambda i: " ".join(word(i + 50 * k) for k in range(20))
+    rows = [(i, f"{own(i)}\nI do not {word(i)}\nWe did not {word(i)} {word(i + 9)}") for i in range(40)]
     found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r["doc_id"]: r["text"] for r in found} == dict(rows)
 
 
+def test_notices_with_a_variable_field_in_front_go(spark):
+    word = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i * 7919:06d}")
+    own = {i: f"{word(i)} {word(i + 50)} {word(i + 100)} {word(i + 150)}\nI am {word(i)} today" for i in range(40)}
+    rows = [(i, f"Posted by {word(i)} on Monday\n{text}\nSession {i:x}f{i * 7919:x}c opened today") for i, text in own.items()]
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == own
+
+
 def test_mixture_keeps_every_document_and_meets_its_weights(spark):
     rows = [(i, "w " * 10, "large", 1) for i in range(900)] + [(i, "w " * 10, None, 2) for i in range(900, 1000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, mix_pass int")
