@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharelens.llm.infilling import fill_in_middle, restore_texts
 from sharelens.llm.lines import drop_recurring_lines
 from sharelens.llm.mixing import mix_sources
 from sharelens.llm.neighbours import nearest_neighbours, usable_vectors
@@ -25,6 +26,17 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
+def text_sha256(text: str = "text") -> F.Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
+def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rearrange all documents for learning to fill gaps, and restore them from the result."""
+    filled = fill_in_middle(documents(spark, base_dir).select("doc_id", "text")).withColumn("output_sha256", text_sha256())
+    return restore_texts(filled).select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                                        "output_sha256", text_sha256().alias("restored_sha256"))
+
+
 def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents to token files, read them back and report place, length and checksum of each."""
     path = scratch_path(spark, "token-files")
