@@ -1,5 +1,6 @@
 """Operators on documents against plain versions of themselves. All texts are made up for the tests."""
 
+import functools
 import random
 import re
 import zlib
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sharelens.llm import packing, quality, simhash
@@ -18,7 +20,7 @@ from sharelens.llm.mixing import mix_sources
 from sharelens.llm.neighbours import nearest_neighbours, usable_vectors
 from sharelens.llm.packing import best_fit, pack, pack_documents
 from sharelens.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
-from sharelens.llm.tokens import text_encoder, vocabulary_path
+from sharelens.llm.tokens import TextEncoder, vocabulary_path
 from sharelens.session import scratch_path
 
 ODD = [(None, "no id"), (1, None), (2, ""), (3, " \n\t "), (4, "one"), (5, "word " * 3000), (6, "it's  two\n\n spaces"),
@@ -31,8 +33,25 @@ def odd(spark):
     return spark.createDataFrame(ODD, SCHEMA)
 
 
+@functools.cache
+def _tokenizer():
+    return Tokenizer.from_file(vocabulary_path())
+
+
 def _ids(text):
-    return [*text_encoder(vocabulary_path())._tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def test_words_are_encoded_as_in_their_text():
+    rng = random.Random(5)
+    parts = ["word", "Ärger", "it's", "'ll", "3.50", "¿qué?", "-", "...", " ", "\n", "\t", "\u00a0", "語", "عربي", "\U0001f600", "\x1c", "e\u0301",
+             "<|endoftext|>", "\0", "\u2028", "x" * 80]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " ", "\n", " "]) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    plain = Tokenizer.from_file(vocabulary_path())
+    plain.encode_special_tokens = True
+    for encoder, tokenizer in ((TextEncoder(vocabulary_path()), _tokenizer()), (TextEncoder(vocabulary_path(), False), plain)):
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_ranks_round_trip():
