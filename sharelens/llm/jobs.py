@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharelens.llm.alignment import align_tokens, score_links
 from sharelens.llm.infilling import fill_in_middle, restore_texts
 from sharelens.llm.lines import drop_recurring_lines
 from sharelens.llm.mixing import mix_sources
@@ -37,6 +38,14 @@ def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
                                         "output_sha256", text_sha256().alias("restored_sha256"))
 
 
+def token_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align the tokens of two vocabularies in all documents, and tell how usual each document's links are."""
+    aligned = align_tokens(documents(spark, base_dir).select("doc_id", "text"))
+    digest = F.when(F.col("n_a") > 0, text_sha256("groups")).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents to token files, read them back and report place, length and checksum of each."""
     path = scratch_path(spark, "token-files")

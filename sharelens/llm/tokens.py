@@ -13,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 import regex
 
@@ -49,18 +50,18 @@ def split_words(text: str) -> list[str] | None:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
-class _Words(dict):
-    """Ids by word; a bounded number of words is kept."""
+class Kept(dict):
+    """What ``compute`` gives for a word; it is kept for a bounded number of words."""
 
-    def __init__(self, encoder: TextEncoder):
-        super().__init__({"": b""})
-        self._encoder = encoder
+    def __init__(self, compute: Callable[[str], object], most: int = KEPT_WORDS):
+        super().__init__()
+        self._compute, self._most = compute, most
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encoder.word_ids(word)
-        if len(word) <= KEPT_CHARS and len(self) < KEPT_WORDS:
-            self[word] = ids
-        return ids
+    def __missing__(self, word: str):
+        found = self._compute(word)
+        if len(word) <= KEPT_CHARS and len(self) < self._most:
+            self[word] = found
+        return found
 
 
 class TextEncoder:
@@ -83,7 +84,12 @@ class TextEncoder:
                            and split["use_regex"] and not split["add_prefix_space"])
         whole = [token["content"] for token in parts["added_tokens"] if special_tokens or not token["special"]]
         self._holds_token = re.compile("|".join(map(re.escape, whole)) or "(?!)").search
-        self._words = _Words(self)
+        self._words = Kept(self.word_ids)
+        self._words[""] = b""
+
+    def vocabulary(self) -> list[str]:
+        """All tokens by id, as the vocabulary writes them."""
+        return [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
 
     def word_ids(self, word: str) -> bytes:
         """The ids of one of ``split_words``, or of a text without tokens in it."""
