@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sharelens.llm.alignment import align_tokens, score_links
 from sharelens.llm.infilling import fill_in_middle, restore_texts
+from sharelens.llm.licences import scan_licences
 from sharelens.llm.lines import drop_recurring_lines
 from sharelens.llm.mixing import mix_sources
 from sharelens.llm.neighbours import nearest_neighbours, usable_vectors
@@ -46,6 +47,13 @@ def token_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def licence_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that all documents name or whose notices they hold."""
+    return scan_licences(documents(spark, base_dir)).select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.col("phrase_labels").alias("base_labels"), "labels", "score")
+
+
 def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents to token files, read them back and report place, length and checksum of each."""
     path = scratch_path(spark, "token-files")
