@@ -10,6 +10,7 @@ from sharelens.jobs import common
 from sharelens.plans import crm as crm_plans
 from sharelens.plans import market, pivot
 from sharelens.plans.feature_table import feature_table
+from sharelens.plans.point_in_time import ALLOWANCE_DAYS, point_in_time_features
 from sharelens.sources import csv_io
 from sharelens.sources.crm import CRM_COLUMNS, typed_events
 from sharelens.sources.files import read_crm_csv, read_export_files
@@ -151,6 +152,12 @@ def account_feature_table_compat(spark: SparkSession, base_dir: str,
     return account_feature_table(spark, base_dir, output_dir=output_dir, compat=True)
 
 
+def point_in_time_feature_table(spark: SparkSession, base_dir: str, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
+    """The feature table for training models: each month's rows as they were known soon after the month."""
+    t = common.inputs(spark, base_dir)
+    return point_in_time_features(t.sales_files, t.product_aliases, t.crm_events, allowance_days)
+
+
 def shared_view_market_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Market share over the order tables viewed as sales records."""
     return market.market_share(market.sales_cube(common.order_view_sales(spark, base_dir)), 3)

@@ -55,6 +55,23 @@ def latest_deliveries(sales_files: DataFrame) -> DataFrame:
     return single.unionByName(copies)
 
 
+def delivery_versions(sales_files: DataFrame) -> DataFrame:
+    """Every delivery of a counted export file once, with ``replaced_at``: when the next one of its name came.
+
+    ``replaced_at`` is null for the latest delivery. As for ``latest_deliveries``,
+    re-deliveries and copies are found from narrow columns, so that the bodies of
+    all other files stay where they were read.
+    """
+    keys = ["file_name", "received_at"]
+    counted = counted_exports(sales_files)
+    deliveries = (counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+                  .withColumn("replaced_at", F.lead("received_at").over(Window.partitionBy("file_name").orderBy("received_at"))))
+    special = stage(deliveries.where(F.col("replaced_at").isNotNull() | (F.col("_copies") > 1)), "deliveries")
+    versions = counted.join(special, keys, "left")
+    copied = F.coalesce("_copies", F.lit(1)) > 1
+    return versions.where(~copied).unionByName(versions.where(copied).dropDuplicates(keys)).drop("_copies")
+
+
 def decode_bodies(files: DataFrame) -> DataFrame:
     """``files`` with ``records``, the parsed record array, in place of ``body``; null if the body has another shape.
 
