@@ -1,4 +1,4 @@
-"""Keep the clean sales table and the monthly totals current as export files arrive.
+"""Keep the clean sales table current as export files arrive.
 
 The stream appends one row per delivery, with its records decoded. Readers take
 the latest delivery of each file name, so a re-delivery replaces all records of
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharelens.plans import market
 from sharelens.session import stage
 from sharelens.sources.exports import counted_exports, decode_bodies, typed_records
 from sharelens.sources.products import canonicalise
@@ -42,9 +41,3 @@ def maintained_sales(spark: SparkSession, deliveries_dir: str, product_aliases:
                    .select("delivery"), "latest-deliveries")
     records = typed_records(deliveries.join(latest, "delivery", "left_semi").select("file_name", "distributor", "records"))
     return canonicalise(records, product_aliases)
-
-
-def write_monthly_totals(spark: SparkSession, deliveries_dir: str, product_aliases: DataFrame, totals_dir: str) -> None:
-    """Write the monthly market totals of all deliveries so far to the new folder ``totals_dir``."""
-    cube = market.sales_cube(maintained_sales(spark, deliveries_dir, product_aliases), materialized=False)
-    market.monthly_totals(cube).write.parquet(totals_dir)

@@ -5,8 +5,11 @@ import os
 
 import pytest
 
+from sharelens.plans.market import monthly_totals, sales_cube
+from sharelens.sources.sales import clean_sales
 from sharelens.streaming.crm import start_crm_stream, write_monthly_counts
-from sharelens.streaming.sales import maintained_sales, start_delivery_stream, write_monthly_totals
+from sharelens.streaming.sales import maintained_sales, start_delivery_stream
+from sharelens.streaming.totals import live_monthly_totals, start_totals_stream
 from sharelens.streaming.windowed import start_windowed_counts
 from tests.builders import alias_table, body, crm_table, files_table, record
 
@@ -42,13 +45,38 @@ def test_latest_delivery_counts_whatever_the_batches(spark, folder):
     # The malformed file is corrected, one file comes twice at the same time, an older delivery comes last.
     deliver(("d1/a.json", "2021-03-01 00:00:00", corrected), ("d1/b.json", "2021-03-01 00:00:00", march))
     deliver(("d1/b.json", "2021-03-01 00:00:00", march), ("d1/a.json", "2021-02-01 00:00:00", first))
-    write_monthly_totals(spark, folder("deliveries"), aliases, folder("totals"))
-    assert _rows(spark.read.parquet(folder("totals"))) == [(JANUARY, 7), (MARCH, 5)]
+    assert _rows(maintained_sales(spark, folder("deliveries"), aliases).select("acct_id", "date", "unit_sales")) == [
+        ("a1", JANUARY, 7), ("a2", MARCH, 5)]
     # A later delivery without records takes the file's earlier ones back.
     deliver(("d1/a.json", "2021-04-01 00:00:00", body([])))
     assert [r["acct_id"] for r in maintained_sales(spark, folder("deliveries"), aliases).collect()] == ["a2"]
 
 
+def test_live_totals_take_back_earlier_deliveries_after_every_batch(spark, folder):
+    aliases, landed = alias_table(spark), []
+
+    def deliver(*files):
+        landed.extend(files)
+        _land(files_table(spark, list(files)), folder("landing"))
+        # Each delivery is seen by one batch alone: what the files before it said comes from the state.
+        start_totals_stream(spark, folder("landing"), folder("changes"), folder("progress")).awaitTermination()
+        return _rows(live_monthly_totals(spark, folder("changes")))
+
+    def whole():
+        return _rows(monthly_totals(sales_cube(clean_sales(files_table(spark, landed), aliases))))
+
+    first = body([record("a1", "Vorbulon", "2021-01-01", 3), record(None, "Globbrin", "2021-01-01", 2), record("a1", "Vorbulon", "2021-03-01", None)])
+    assert deliver(("d1/a.json", "2021-02-01 00:00:00", first), ("d1/c.txt", "2021-02-01 00:00:00", "no export")) == whole()
+    corrected = body([record("a1", "Vorbulon", "2021-02-09", "7")])
+    assert deliver(("d1/a.json", "2021-03-01 00:00:00", corrected), ("d2/b.json", "2021-03-01 00:00:00", first)) == whole()
+    # Late, repeated and replaced within one batch.
+    assert deliver(("d1/a.json", "2021-02-10 00:00:00", first), ("d2/b.json", "2021-03-01 00:00:00", first),
+                   ("d2/e.json", "2021-03-01 00:00:00", first), ("d2/e.json", "2021-03-02 00:00:00", corrected)) == whole()
+    with pytest.raises(Exception, match="d2/b.json"):
+        deliver(("d2/b.json", "2021-04-01 00:00:00", "not an export"))
+    assert deliver(("d2/b.json", "2021-04-02 00:00:00", body([]))) == whole() == [(dt.date(2021, 2, 1), 14)]
+
+
 def test_a_stop_before_progress_is_noted_doubles_nothing(spark, folder):
     def run():
         start_crm_stream(spark, folder("landing"), folder("events"), folder("progress")).awaitTermination()
