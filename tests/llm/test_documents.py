@@ -203,6 +203,20 @@ def test_lines_that_only_open_alike_stay(spark):
     assert {r["doc_id"]: r["text"] for r in found} == dict(rows)
 
 
+def test_source_code_and_very_long_lines_stay_whole(spark):
+    word = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i * 7919:08d}")
+    code = [(i, f"int {word(i)}(int n) {{\n  if (n > {i}) {{\n    return 0;\n  }}\n  else\n  {{\n    {word(i)}(n - 1);\n  }}\n}}")
+            for i in range(12)]
+    long = [(100 + i, f"{word(i)} " + "very long line " * 9000) for i in range(12)]
+    notice = "All rights are reserved by the owners of this page"
+    docs = spark.createDataFrame(code + long, SCHEMA).union(spark.range(1000, 21_000).select(
+        "id", F.concat_ws("\n", F.concat_ws(" ", *[F.translate(F.sha2(F.concat("id", F.lit(k)).cast("binary"), 256), "0123456789", "ghijklmnop") for k in range(4)]),
+                         F.when(F.col("id") % 10 == 0, notice))))
+    kept = drop_recurring_lines(docs).cache()
+    assert {r.doc_id: r.text for r in kept.where("doc_id < 1000").collect()} == dict(code + long)
+    assert kept.where(F.col("text").contains(notice)).isEmpty() and kept.where("n_dropped > 0").count() == 2000
+
+
 def test_notices_with_a_variable_field_in_front_go(spark):
     word = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i * 7919:06d}")
     own = {i: f"{word(i)} {word(i + 50)} {word(i + 100)} {word(i + 150)}\nI am {word(i)} today" for i in range(40)}
