@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.jobs import common
-from sharelens.plans import analytics, approx, checks, market, models, responses
+from sharelens.plans import analytics, approx, buying, checks, market, models, responses
 from sharelens.plans import crm as crm_plans
 from sharelens.plans.feature_table import feature_table
 from sharelens.sources.crm import typed_events
@@ -227,3 +227,28 @@ def crm_rep_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def crm_response_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event weights of this and the two previous months, estimated from the data."""
     return responses.crm_response_weights(_share(spark, base_dir), crm_plans.crm_features(common.events(spark, base_dir)))
+
+
+def focal_account_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of accounts still buying so many months after their first focal purchase."""
+    return buying.focal_account_survival(_share(spark, base_dir))
+
+
+def crm_contact_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Focal units that a renewed contact brings, against uncontacted accounts of like history."""
+    return buying.crm_contact_effect(_share(spark, base_dir), common.events(spark, base_dir))
+
+
+def product_switching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units that accounts moved between products from quarter to quarter."""
+    return buying.product_switching(common.cube(spark, base_dir))
+
+
+def share_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The months in which accounts' focal share kept one level."""
+    return buying.share_level_shifts(_share(spark, base_dir))
+
+
+def contact_paths_to_first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of contact kinds that often precede an account's first focal purchase."""
+    return buying.contact_paths(_share(spark, base_dir), common.events(spark, base_dir))

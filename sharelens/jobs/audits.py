@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.jobs import common
-from sharelens.plans import audits, market
+from sharelens.plans import audits, market, spellings
 from sharelens.sources.crm import typed_events
 from sharelens.sources.exports import raw_sales_records
 
@@ -33,6 +33,12 @@ def unmapped_product_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.unmapped_product_names(raw_sales_records(t.sales_files), t.product_aliases)
 
 
+def product_name_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest other known name for every product spelling in the exports."""
+    t = common.inputs(spark, base_dir)
+    return spellings.product_name_suggestions(raw_sales_records(t.sales_files), t.product_aliases)
+
+
 def sales_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per counted file: decodes or not, and its empty, late, ownerless, off-month records."""
     return audits.sales_file_audit(common.inputs(spark, base_dir).sales_files)

@@ -5,7 +5,7 @@ import pytest
 from sharelens.jobs import analytics as analytics_jobs
 from sharelens.jobs import audits as audit_jobs
 from sharelens.jobs import core
-from sharelens.plans import analytics, audits, crm, feature_table, market
+from sharelens.plans import analytics, audits, buying, crm, feature_table, market
 from sharelens.sources import crm as crm_source
 from sharelens.sources import order_views
 from sharelens.sources import sales as sales_source
@@ -41,7 +41,7 @@ def _by_name(jobs_module, sql_module):
     return cases
 
 
-CASES = CORE + _by_name(audit_jobs, audits) + _by_name(analytics_jobs, analytics)
+CASES = CORE + _by_name(audit_jobs, audits) + _by_name(analytics_jobs, analytics) + _by_name(analytics_jobs, buying)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
