@@ -98,9 +98,12 @@ def focal_cells(cube: DataFrame) -> DataFrame:
                  F.sum("records").cast("bigint").alias("focal_records")))
 
 
-def focal_monthly_units(cube: DataFrame) -> DataFrame:
-    """Grid of focal accounts by calendar month with focal units, records and the total."""
-    totals = monthly_totals(cube)
+def focal_monthly_units(cube: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Grid of focal accounts by calendar month with focal units, records and the total.
+
+    For a cube of some accounts only, ``totals`` gives the totals of all.
+    """
+    totals = monthly_totals(cube) if totals is None else totals
     lo, hi = calendar_bounds(totals)
     grid = fill_months(focal_cells(cube), ["acct_id"], {"unit_sales": 0, "focal_records": 0},
                        span_start=lo, span_end=hi)
@@ -121,15 +124,16 @@ def _with_trailing(grid: DataFrame, window: int, denominator: str, compat: bool)
                     ratio(F.col("lagged_unit_sales"), F.col(denominator)).alias("lagged_market_share")))
 
 
-def market_share(cube: DataFrame, window: int = 3) -> DataFrame:
+def market_share(cube: DataFrame, window: int = 3, totals: DataFrame | None = None) -> DataFrame:
     """Per focal account and calendar month: units, share of the month's market, trailing values.
 
     The denominator is the whole market (all accounts, all products) of the
     month; shares are null on a zero total. ``lagged_unit_sales`` is the mean
     of this and the ``window-1`` previous months, null during warm-up, and
-    ``lagged_market_share`` divides it by the current month's total.
+    ``lagged_market_share`` divides it by the current month's total. For a cube of
+    some accounts only, ``totals`` gives the totals of all.
     """
-    grid = focal_monthly_units(cube)
+    grid = focal_monthly_units(cube, totals)
     out = _with_trailing(grid, window, "all_product_unit_sales", compat=False)
     return require_columns(out, SHARE_OUTPUT, "market_share", "output")
 

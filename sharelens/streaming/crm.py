@@ -7,7 +7,8 @@ the account's first month, updates its month and every trailing value behind it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharelens.plans.crm import crm_monthly_counts
@@ -19,13 +20,14 @@ CRM_EVENTS_SCHEMA = ("event_id bigint, acct_id string, date string, event_type s
 
 
 def start_crm_stream(spark: SparkSession, source_dir: str, events_dir: str, checkpoint_location: str,
-                     files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                     files_per_trigger: int | None = None, available_now: bool = True, taken: int = 0) -> StreamingQuery:
     """Append account and month of the CRM events landing as Parquet in ``source_dir`` to ``events_dir``.
 
+    ``taken`` is noted beside each, for readers to tell new events by.
     An event day that can't be read stops the stream, naming it.
     """
     events = typed_events(landed(spark, source_dir, CRM_EVENTS_SCHEMA, files_per_trigger))
-    return append_to(events.select("acct_id", "month"), events_dir, checkpoint_location, available_now)
+    return append_to(events.select("acct_id", "month", F.lit(taken).alias("taken")), events_dir, checkpoint_location, available_now)
 
 
 def write_monthly_counts(spark: SparkSession, events_dir: str, counts_dir: str) -> None:

@@ -22,10 +22,13 @@ SALES_FILES_SCHEMA = "file_name string, distributor string, received_at timestam
 
 
 def start_delivery_stream(spark: SparkSession, source_dir: str, deliveries_dir: str, checkpoint_location: str,
-                          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Decode the ``sales_files`` rows landing as Parquet in ``source_dir`` and append them to ``deliveries_dir``."""
+                          files_per_trigger: int | None = None, available_now: bool = True, taken: int = 0) -> StreamingQuery:
+    """Decode the ``sales_files`` rows landing as Parquet in ``source_dir`` and append them to ``deliveries_dir``.
+
+    ``taken`` is noted beside each, for readers to tell new deliveries by.
+    """
     files = counted_exports(landed(spark, source_dir, SALES_FILES_SCHEMA, files_per_trigger))
-    decoded = decode_bodies(files).withColumn("delivery", F.expr("uuid()"))
+    decoded = decode_bodies(files).withColumns({"delivery": F.expr("uuid()"), "taken": F.lit(taken)})
     return append_to(decoded, deliveries_dir, checkpoint_location, available_now)
 
 
