@@ -100,9 +100,9 @@ def account_feature_table(spark: SparkSession, base_dir: str, share_window: int
                           compat: bool = False) -> DataFrame:
     """The whole job: export files and CRM log to the account-by-month feature table.
 
-    With ``output_dir`` the table is written there as CSV, to the new folder
-    ``feature_table``; ``write_stages`` also writes the sales, monthly totals,
-    market share and CRM feature tables beside it.
+    With ``output_dir`` the table is written there as CSV, in place of what an
+    earlier run wrote; ``write_stages`` also writes the sales, monthly totals,
+    market share and CRM feature tables. ``csv_io.output_path`` finds them.
     """
     t = common.inputs(spark, base_dir)
     return features_from(t.sales_files, t.product_aliases, t.crm_events, share_window, event_window, event_weights,
@@ -138,12 +138,12 @@ def landing_folder_feature_table(spark: SparkSession, export_folder: str, crm_cs
                                  output_dir: str, **options) -> DataFrame:
     """The whole job on files as delivered: a folder of exports and a CRM log in CSV.
 
-    The table is written as CSV below ``output_dir``, a new folder, and returned as
-    read back from there. ``options`` are those of ``features_from``.
+    The table is written as CSV below ``output_dir`` and returned as read back from
+    there. ``options`` are those of ``features_from``.
     """
     table = features_from(read_export_files(spark, export_folder), product_aliases, read_crm_csv(spark, crm_csv),
                           output_dir=output_dir, **options)
-    return csv_io.read_csv(spark, f"{output_dir}/feature_table", table.schema)
+    return csv_io.read_csv(spark, csv_io.output_path(spark, output_dir, "feature_table"), table.schema)
 
 
 def account_feature_table_compat(spark: SparkSession, base_dir: str,
