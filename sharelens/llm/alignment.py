@@ -15,7 +15,7 @@ from __future__ import annotations
 import functools
 import re
 from array import array
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -29,7 +29,7 @@ from sharelens.llm.tokens import BYTE_CHARACTERS, Kept, split_words, text_encode
 from sharelens.session import stage
 
 # Aligned words that a worker process keeps: some 500 bytes each.
-KEPT_ALIGNMENTS = 300_000
+KEPT_ALIGNMENTS = 400_000
 # Links looked up without a shuffle: the commonest, of which there are fewer than this.
 COMMON_LINKS = 1_000_000
 
@@ -38,6 +38,11 @@ ADDED = {**dict.fromkeys(["n_a", "n_b", "n_groups", "n_links"], "bigint"), "grou
 NOTHING = (0, 0, 0, 0, b"", b"", b"")
 
 
+def _counted(ids: list[int]) -> list[tuple[int, int]]:
+    """Ids with their numbers; only in long groups, where they may repeat without end, is each listed once."""
+    return [*Counter(ids).items()] if len(ids) > 9 else [(i, 1) for i in ids]
+
+
 class Aligner:
     """Aligns a byte-level vocabulary (a) with one of word pieces (b), which puts a space before every text."""
 
@@ -80,23 +85,24 @@ class Aligner:
             return None
         ends_a = dict(zip(accumulate(map(len, bytes_a)), range(1, len(a) + 1)))
         ends_b = dict(zip(accumulate(map(len, bytes_b)), range(1, len(b) + 1)))
-        groups, links, from_a, from_b = [], defaultdict(int), 0, 0
+        groups, links, times, from_a, from_b = [], [], [], 0, 0
         for end in sorted(ends_a.keys() & ends_b.keys()):
             to_a, to_b = ends_a[end], ends_b[end]
             if to_a - from_a == to_b - from_b == 1:
                 i, j = a[from_a], b[from_b]
                 groups.append(f"{i}|{j}")
-                links[i << 32 | j] += 1
+                links.append(i << 32 | j)
+                times.append(1)
             else:
                 group_a, group_b = a[from_a:to_a], b[from_b:to_b]
-                groups.append(f"{str(group_a)[1:-1]}|{str(group_b)[1:-1]}".replace(" ", ""))
-                # Ids that repeat within a long group are counted first.
-                for i, n in Counter(group_a).items() if len(group_a) > 9 else [(i, 1) for i in group_a]:
-                    for j, m in Counter(group_b).items() if len(group_b) > 9 else [(j, 1) for j in group_b]:
-                        links[i << 32 | j] += n * m
+                groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
+                others = _counted(group_b)
+                for i, n in _counted(group_a):
+                    for j, m in others:
+                        links.append(i << 32 | j)
+                        times.append(n * m)
             from_a, from_b = to_a, to_b
-        return (len(a), len(b), len(groups), sum(links.values()), ";".join(groups).encode(),
-                array("q", links).tobytes(), array("q", links.values()).tobytes())
+        return (len(a), len(b), len(groups), sum(times), ";".join(groups).encode(), array("q", links).tobytes(), array("q", times).tobytes())
 
     def align(self, text: str | None) -> tuple:
         """``align_word`` for a whole text with a space before it; nothing for missing, empty and unsuited texts."""
