@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sharelens.jobs import common
 from sharelens.plans import crm as crm_plans
 from sharelens.plans import market, pivot
+from sharelens.plans.erasure import erase_expired_accounts
 from sharelens.plans.feature_table import feature_table
 from sharelens.plans.point_in_time import ALLOWANCE_DAYS, point_in_time_features
+from sharelens.session import scratch_path
 from sharelens.sources import csv_io
 from sharelens.sources.crm import CRM_COLUMNS, typed_events
 from sharelens.sources.files import read_crm_csv, read_export_files
@@ -39,6 +41,18 @@ def crm_ingest(spark: SparkSession, base_dir: str, output_path: str | None = Non
     return table
 
 
+def expired_account_erasure(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
+    """The delivered exports without the ids of accounts that have been inactive for a year.
+
+    The CRM log, cleaned alike, is written as Parquet to ``events_path``, a new
+    folder; by default one below the checkpoint folder.
+    """
+    t = common.inputs(spark, base_dir)
+    exports, events = erase_expired_accounts(t.sales_files, t.crm_events)
+    events.write.parquet(events_path or scratch_path(spark, "erased-crm-events"))
+    return exports
+
+
 def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units of all products over all accounts per sales month."""
     return market.monthly_totals(common.cube(spark, base_dir))
