@@ -1,8 +1,10 @@
-"""Removal of word passages that occur more than once, by seed and extension.
+"""Removal of word passages that occur more than once, found around seeds that documents share.
 
-Seeds are winnowed anchors that documents share. Around each, matches are
-extended to both sides as long as the words agree; a match of at least
-``WINDOW_WORDS`` words is a repeat, and repeats that overlap join to maximal ones.
+Seeds are winnowed anchors. Where all that surrounds a seed is equal, its windows
+repeat as a whole. Elsewhere each window of ``WINDOW_WORDS`` words around the seed is
+hashed and looked up, instead of extending pairs of documents word by word: a seed
+that very many documents share would have too many pairs. Repeated windows that
+overlap join to maximal passages.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def _words(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _extensions(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each way to extend a seed to ``length`` words, left as far as it goes and right by the rest."""
+    """The hash of every window of ``length`` words around the seeds of each text."""
     for batch in batches:
         keys, firsts, found = [], [], []
         for key, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
