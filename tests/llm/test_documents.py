@@ -145,6 +145,16 @@ def test_one_of_each_group_stays(odd):
     assert texts.count("same") == 1 and sum(not (t or "").split() for t in texts) == 1 and "no id" in texts
 
 
+def test_near_duplicates_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(i, "one and the same text" if i % 2 else f"text {i // 4} of many") for i in range(400)], SCHEMA)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        found = simhash.near_duplicates(docs).where("doc_id % 2 = 1").collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert len(found) == 200 and len({r["component_id"] for r in found}) == 1
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     a, b = [str(i) for i in range(400)], [str(i) for i in range(200)] + [str(-i) for i in range(200)]
     texts = [" ".join(a), " ".join(b), "x y " * 50, "x y " * 100, "", None]
