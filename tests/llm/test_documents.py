@@ -150,9 +150,10 @@ def test_near_duplicates_are_never_broadcast(spark):
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
     try:
         found = simhash.near_duplicates(docs).where("doc_id % 2 = 1").collect()
+        kept = simhash.keep_one_of_each(docs).where("doc_id % 2 = 1").count()
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
-    assert len(found) == 200 and len({r["component_id"] for r in found}) == 1
+    assert len(found) == 200 and len({r["component_id"] for r in found}) == 1 and kept == 1
 
 
 def test_fingerprints_estimate_weighted_similarity(spark):
